@@ -1,0 +1,23 @@
+"""Join-side sizing shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side that is broadcast to every task. The lookups that use it
+# are narrow (a name, a run id and a few flags), so this stays well below the
+# memory of one executor; a larger side falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (it stops after ``max_rows + 1``
+    rows), so a side that grows with the data is never shipped whole to every
+    task: past the bound it is joined by a shuffle instead, which adaptive
+    execution may still turn into a broadcast if it proves small at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
