@@ -1,19 +1,293 @@
 """Named jobs: each takes a Spark session and an input folder and returns a DataFrame.
 
 These are the entry points a scheduler or a notebook calls. Jobs that the
-product defines as writes (bronze, silver, gold, refreshes) write their
-layers under ``lake_root(spark, data_dir)`` and return a report of what they
-wrote; the others return the report DataFrame lazily.
+product defines as writes (bronze, silver, gold, refreshes) live in
+``roundlog.plans.refresh``; the jobs here return their report lazily.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roundlog.operators import reports
+from roundlog.operators import (
+    approx, audits, cleaning, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
+)
 from roundlog.plans.layers import RoundLog
 
 
+def _log(spark, data_dir) -> RoundLog:
+    return RoundLog(spark, data_dir)
+
+
+# raw log, quarantine and clean rounds -------------------------------------
+def validate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing validation, each with the first reason that applies."""
+    return _log(spark, data_dir).quarantine
+
+
+def clean_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows only, one per round key, restarts and repeats resolved."""
+    return _log(spark, data_dir).clean
+
+
+def layer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.layer_stats(_log(spark, data_dir).raw)
+
+
+def seat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _log(spark, data_dir).seats
+
+
+# gold reports ---------------------------------------------------------------
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every player by total points over both seats of all clean rounds."""
-    return reports.leaderboard(RoundLog(spark, data_dir).scored)
+    return reports.leaderboard(_log(spark, data_dir).scored)
+
+
+def cooperation_rates(spark, data_dir):
+    return reports.cooperation_rates(_log(spark, data_dir).scored)
+
+
+def cooperation_rates_pooled(spark, data_dir):
+    return reports.cooperation_rates_pooled(_log(spark, data_dir).scored)
+
+
+def match_results(spark, data_dir):
+    return reports.match_results(_log(spark, data_dir).scored)
+
+
+def match_results_by_run(spark, data_dir):
+    return reports.match_results_by_run(_log(spark, data_dir).scored)
+
+
+def round_trends(spark, data_dir):
+    return reports.round_trends(_log(spark, data_dir).scored)
+
+
+def round_detail(spark, data_dir):
+    return reports.round_detail(_log(spark, data_dir).silver)
+
+
+def head_to_head(spark, data_dir):
+    return reports.head_to_head(_log(spark, data_dir).scored)
+
+
+def head_to_head_pooled(spark, data_dir):
+    return reports.head_to_head_pooled(_log(spark, data_dir).scored)
+
+
+def pair_outcomes(spark, data_dir):
+    return reports.pair_outcomes(_log(spark, data_dir).scored)
+
+
+def reaction_rates(spark, data_dir):
+    return reports.reaction_rates(_log(spark, data_dir).clean)
+
+
+def reaction_rates_both_seats(spark, data_dir):
+    return reports.reaction_rates_both_seats(_log(spark, data_dir).clean)
+
+
+def leaderboard_by_run(spark, data_dir):
+    return reports.leaderboard_by_run(_log(spark, data_dir).scored)
+
+
+# dashboard tables -----------------------------------------------------------
+def win_counts(spark, data_dir):
+    return summaries.win_counts(match_results(spark, data_dir))
+
+
+def outcome_counts(spark, data_dir):
+    return summaries.outcome_counts(pair_outcomes(spark, data_dir))
+
+
+def overview(spark, data_dir):
+    scored = _log(spark, data_dir).scored
+    return summaries.overview(reports.leaderboard(scored), reports.match_results(scored))
+
+
+def payoff_grid(spark, data_dir):
+    return summaries.payoff_grid(head_to_head(spark, data_dir))
+
+
+def reaction_profile(spark, data_dir):
+    return summaries.reaction_profile(reaction_rates(spark, data_dir))
+
+
+def coop_vs_payoff(spark, data_dir):
+    return summaries.coop_vs_payoff(cooperation_rates(spark, data_dir))
+
+
+def score_share(spark, data_dir):
+    return summaries.score_share(leaderboard(spark, data_dir))
+
+
+def top_players(spark, data_dir, k: int = 1):
+    return summaries.top_players(leaderboard(spark, data_dir), k)
+
+
+def layer_preview(spark, data_dir, n: int = 5):
+    return summaries.layer_preview(_log(spark, data_dir).bronze, n)
+
+
+# rosters and plans ----------------------------------------------------------
+def merge_rosters(spark, data_dir):
+    return roster.merge_rosters(_log(spark, data_dir).tables.run_roster)
+
+
+def active_roster(spark, data_dir):
+    t = _log(spark, data_dir).tables
+    return roster.active_roster(t.run_roster, t.runs)
+
+
+def pairings(spark, data_dir):
+    t = _log(spark, data_dir).tables
+    return roster.pairings(roster.active_roster(t.run_roster, t.runs), t.runs)
+
+
+def planned_rounds(spark, data_dir):
+    t = _log(spark, data_dir).tables
+    return roster.planned_rounds(roster.active_roster(t.run_roster, t.runs), t.runs)
+
+
+def run_completeness(spark, data_dir):
+    log = _log(spark, data_dir)
+    t = log.tables
+    active = roster.active_roster(t.run_roster, t.runs)
+    return audits.run_completeness(
+        log.raw, log.clean, t.runs, roster.pairings(active, t.runs), roster.planned_rounds(active, t.runs)
+    )
+
+
+def resume_points(spark, data_dir):
+    log = _log(spark, data_dir)
+    t = log.tables
+    return audits.resume_points(log.clean, roster.pairings(roster.active_roster(t.run_roster, t.runs), t.runs))
+
+
+def roster_checks(spark, data_dir):
+    log = _log(spark, data_dir)
+    t = log.tables
+    return audits.roster_checks(t.run_roster, t.players, log.clean, roster.active_roster(t.run_roster, t.runs))
+
+
+# audits of the raw log --------------------------------------------------------
+def round_gaps(spark, data_dir):
+    return audits.round_gaps(_log(spark, data_dir).clean)
+
+
+def key_conflicts(spark, data_dir):
+    log = _log(spark, data_dir)
+    return audits.key_conflicts(log.raw, log.clean)
+
+
+def file_quality(spark, data_dir):
+    return audits.file_quality(_log(spark, data_dir).flagged)
+
+
+def match_label_collisions(spark, data_dir):
+    return audits.match_label_collisions(_log(spark, data_dir).raw)
+
+
+def late_rows(spark, data_dir):
+    return audits.late_rows(_log(spark, data_dir).raw)
+
+
+# rule audit -------------------------------------------------------------------
+def rule_expected_moves(spark, data_dir):
+    return rules.rule_expected_moves(_log(spark, data_dir).clean)
+
+
+def rule_agreement(spark, data_dir):
+    return rules.rule_agreement(rule_expected_moves(spark, data_dir))
+
+
+def best_fit_rule(spark, data_dir):
+    return rules.best_fit_rule(rule_agreement(spark, data_dir))
+
+
+def declared_rule_conformance(spark, data_dir):
+    log = _log(spark, data_dir)
+    agreement = rules.rule_agreement(rules.rule_expected_moves(log.clean))
+    return rules.declared_rule_conformance(log.tables.players, agreement, rules.best_fit_rule(agreement))
+
+
+# matches and careers -----------------------------------------------------------
+def first_defections(spark, data_dir):
+    return matches.first_defections(_log(spark, data_dir).clean)
+
+
+def mutual_coop_streaks(spark, data_dir):
+    return matches.mutual_coop_streaks(_log(spark, data_dir).clean)
+
+
+def player_matches(spark, data_dir):
+    return matches.player_matches(match_results_by_run(spark, data_dir))
+
+
+def player_career(spark, data_dir):
+    scored = _log(spark, data_dir).scored
+    return matches.player_career(
+        matches.player_matches(reports.match_results_by_run(scored)), reports.leaderboard(scored)
+    )
+
+
+def kind_matchups(spark, data_dir):
+    return matches.kind_matchups(_log(spark, data_dir).bronze)
+
+
+def run_summary(spark, data_dir):
+    log = _log(spark, data_dir)
+    scored = log.scored
+    return matches.run_summary(scored, log.tables.runs, reports.leaderboard_by_run(scored))
+
+
+# history, prompts and replies ----------------------------------------------------
+def recent_history(spark, data_dir):
+    return history.recent_history(_log(spark, data_dir).clean)
+
+
+def history_text(spark, data_dir):
+    return history.history_text(_log(spark, data_dir).bronze)
+
+
+def decision_prompts(spark, data_dir):
+    log = _log(spark, data_dir)
+    return history.decision_prompts(history.history_text(log.bronze), log.tables.players, log.tables.runs)
+
+
+def decode_replies(spark, data_dir):
+    return replies.decode_replies(_log(spark, data_dir).tables.model_replies)
+
+
+def reply_move_audit(spark, data_dir):
+    log = _log(spark, data_dir)
+    return replies.reply_move_audit(log.tables.model_replies, log.clean)
+
+
+def reply_default_rates(spark, data_dir):
+    return replies.reply_default_rates(_log(spark, data_dir).tables.model_replies)
+
+
+# approximate and learned ------------------------------------------------------------
+def approx_score_quantiles(spark, data_dir):
+    return approx.approx_score_quantiles(player_matches(spark, data_dir))
+
+
+def approx_daily_active_players(spark, data_dir):
+    return approx.approx_daily_active_players(_log(spark, data_dir).clean)
+
+
+def next_move_model(spark, data_dir):
+    log = _log(spark, data_dir)
+    return learning.next_move_model(log.clean, log.tables.runs)
+
+
+def behaviour_clusters(spark, data_dir):
+    log = _log(spark, data_dir)
+    scored = log.scored
+    agreement = rules.rule_agreement(rules.rule_expected_moves(log.clean))
+    profile = learning.behaviour_profile(
+        reports.cooperation_rates_pooled(scored), reports.reaction_rates_both_seats(log.clean), agreement
+    )
+    return learning.behaviour_clusters(profile)
