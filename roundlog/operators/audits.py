@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlog.functions.columns import count_if, match_label
+from roundlog.operators import roster as _roster
+from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
 from roundlog.operators.cleaning import RAW_COLUMNS, preference
 from roundlog.schema import MATCH_KEY, ROUND_KEY
 
@@ -63,9 +65,10 @@ def file_quality(flagged: DataFrame) -> DataFrame:
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    best = F.max(preference()).over(Window.partitionBy(*ROUND_KEY))
+    version = F.struct(preference().alias("pref"), F.col("src_file").alias("src_file"))
+    best = F.max(version).over(Window.partitionBy(*ROUND_KEY))
     marked = distinct_valid.withColumn("_best", best).withColumn(
-        "_kept", preference() == F.col("_best")
+        "_kept", version == F.col("_best")
     ).withColumn("_other_file", F.col("_best.src_file") != F.col("src_file"))
     usage = marked.groupBy("src_file", "run_id").agg(
         F.sum(F.col("_copies") - 1).cast("long").alias("n_repeats"),
@@ -200,3 +203,126 @@ def run_completeness(raw: DataFrame, clean: DataFrame, runs: DataFrame, pairs: D
         "run_id", F.col("planned").cast("long").alias("planned"), lg.alias("logged"),
         n_missing.cast("long").alias("n_missing"), n_extra.cast("long").alias("n_extra"), status.alias("status"),
     )
+
+
+# Reference SQL (DuckDB) of the audits.
+LAYER_STATS_SQL = """SELECT COUNT(DISTINCT src_file)::BIGINT AS n_files, COUNT(*)::BIGINT AS n_rows,
+       COUNT(DISTINCT run_id)::BIGINT AS n_runs FROM game_rounds"""
+
+ROUND_GAPS_SQL = "WITH " + _CLEAN + """,
+p AS (
+    SELECT run_id, player_1, player_2, round_no,
+           COALESCE(lag(round_no) OVER (PARTITION BY run_id, player_1, player_2 ORDER BY round_no), 0) AS prev
+    FROM clean
+)
+SELECT run_id, player_1, player_2, prev + 1 AS gap_start, round_no - 1 AS gap_end, round_no - prev - 1 AS gap_len
+FROM p WHERE round_no - prev > 1"""
+
+KEY_CONFLICTS_SQL = "WITH " + _CLEAN + """,
+k AS (
+    SELECT run_id, player_1, player_2, round_no, COUNT(*)::BIGINT AS n_rows,
+           COUNT(DISTINCT [move_1, move_2])::BIGINT AS n_versions, COUNT(DISTINCT src_file)::BIGINT AS n_files
+    FROM game_rounds GROUP BY run_id, player_1, player_2, round_no HAVING COUNT(*) >= 2
+)
+SELECT k.*, c.move_1 AS kept_move_1, c.move_2 AS kept_move_2
+FROM k LEFT JOIN clean c
+  ON k.run_id = c.run_id AND k.player_1 = c.player_1 AND k.player_2 = c.player_2 AND k.round_no = c.round_no"""
+
+FILE_QUALITY_SQL = "WITH " + _CLEAN + """,
+per_file AS (
+    SELECT src_file, run_id, COUNT(*)::BIGINT AS n_rows,
+           SUM(CASE WHEN reason IS NOT NULL THEN 1 ELSE 0 END)::BIGINT AS n_invalid
+    FROM flagged GROUP BY src_file, run_id
+),
+dv AS (
+    SELECT run_id, player_1, player_2, round_no, move_1, move_2, logged_at, src_file, COUNT(*) AS copies
+    FROM flagged WHERE reason IS NULL
+    GROUP BY run_id, player_1, player_2, round_no, move_1, move_2, logged_at, src_file
+),
+marked AS (
+    SELECT dv.*, c.src_file AS kept_file,
+           (c.src_file = dv.src_file AND c.move_1 = dv.move_1 AND c.move_2 = dv.move_2 AND c.logged_at = dv.logged_at) AS kept
+    FROM dv JOIN clean c
+      ON dv.run_id = c.run_id AND dv.player_1 = c.player_1 AND dv.player_2 = c.player_2 AND dv.round_no = c.round_no
+),
+usage AS (
+    SELECT src_file, run_id, SUM(copies - 1)::BIGINT AS n_repeats,
+           SUM(CASE WHEN kept_file <> src_file THEN 1 ELSE 0 END)::BIGINT AS n_superseded,
+           SUM(CASE WHEN kept THEN 1 ELSE 0 END)::BIGINT AS n_kept
+    FROM marked GROUP BY src_file, run_id
+)
+SELECT f.src_file, f.run_id, f.n_rows, f.n_invalid, COALESCE(u.n_repeats, 0)::BIGINT AS n_repeats,
+       COALESCE(u.n_superseded, 0)::BIGINT AS n_superseded, COALESCE(u.n_kept, 0)::BIGINT AS n_kept
+FROM per_file f LEFT JOIN usage u ON f.src_file = u.src_file AND f.run_id = u.run_id"""
+
+MATCH_LABEL_COLLISIONS_SQL = """
+WITH pairs AS (
+    SELECT run_id, player_1, player_2, player_1 || '_vs_' || player_2 AS label, COUNT(*)::BIGINT AS n_rows
+    FROM game_rounds GROUP BY run_id, player_1, player_2
+)
+SELECT run_id, label, player_1, player_2, n_rows FROM (
+    SELECT *, COUNT(*) OVER (PARTITION BY run_id, label) AS n_pairs FROM pairs
+) WHERE n_pairs >= 2"""
+
+LATE_ROWS_SQL = """
+WITH r AS (
+    SELECT src_file, run_id, logged_at,
+           MIN(logged_at) OVER (PARTITION BY src_file, run_id, player_1, player_2 ORDER BY round_no
+                                RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min
+    FROM game_rounds
+)
+SELECT src_file, run_id, COUNT(*)::BIGINT AS n_rows,
+       SUM(CASE WHEN later_min < logged_at THEN 1 ELSE 0 END)::BIGINT AS n_late,
+       MAX(CASE WHEN later_min < logged_at THEN (epoch_us(logged_at) - epoch_us(later_min)) / 1e6 END)::DOUBLE AS max_lag_s
+FROM r GROUP BY src_file, run_id"""
+
+_PLAN = "WITH " + _CLEAN + "," + _roster.ACTIVE_ROSTER_CTE
+
+ROSTER_CHECKS_SQL = _PLAN + """,
+entries AS (SELECT run_id, player, COUNT(*)::BIGINT AS n_entries FROM run_roster GROUP BY run_id, player),
+seated AS (SELECT DISTINCT run_id, player_1 AS player FROM clean UNION SELECT DISTINCT run_id, player_2 FROM clean)
+SELECT run_id, player, 'repeated_name' AS issue, n_entries FROM entries WHERE n_entries >= 2
+UNION ALL
+SELECT run_id, player, 'unregistered', n_entries FROM entries e
+WHERE NOT EXISTS (SELECT 1 FROM players p WHERE p.player = e.player)
+UNION ALL
+SELECT s.run_id, s.player, 'not_on_roster', COALESCE(e.n_entries, 0)::BIGINT
+FROM seated s LEFT JOIN entries e ON s.run_id = e.run_id AND s.player = e.player
+WHERE NOT EXISTS (SELECT 1 FROM active a WHERE a.run_id = s.run_id AND a.player = s.player)"""
+
+_FILLED = """filled AS (
+    SELECT p.run_id, p.pair_no, p.player_1, p.player_2, p.planned_rounds, c.round_no
+    FROM pairs p JOIN clean c ON p.run_id = c.run_id AND p.player_1 = c.player_1 AND p.player_2 = c.player_2
+    WHERE c.round_no BETWEEN 1 AND p.planned_rounds
+)"""
+
+RESUME_POINTS_SQL = _PLAN + ",\n" + _FILLED + """,
+per_pair AS (
+    SELECT run_id, player_1, player_2, COUNT(*) AS logged,
+           SUM(CASE WHEN rk = round_no THEN 1 ELSE 0 END) AS prefix
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_id, player_1, player_2 ORDER BY round_no) AS rk FROM filled)
+    GROUP BY run_id, player_1, player_2
+)
+SELECT p.run_id, p.pair_no, p.player_1, p.player_2, p.planned_rounds,
+       COALESCE(q.logged, 0)::BIGINT AS logged_rounds, (COALESCE(q.prefix, 0) + 1)::BIGINT AS resume_from
+FROM pairs p LEFT JOIN per_pair q ON p.run_id = q.run_id AND p.player_1 = q.player_1 AND p.player_2 = q.player_2
+WHERE COALESCE(q.logged, 0) < p.planned_rounds"""
+
+RUN_COMPLETENESS_SQL = _PLAN + ",\n" + _FILLED + """,
+ids AS (SELECT run_id FROM runs UNION SELECT run_id FROM game_rounds),
+planned AS (SELECT u.run_id, COALESCE(SUM(p.planned_rounds), 0)::BIGINT AS planned
+            FROM runs u LEFT JOIN pairs p ON u.run_id = p.run_id GROUP BY u.run_id),
+logged AS (SELECT run_id, COUNT(*)::BIGINT AS logged FROM clean GROUP BY run_id),
+fill AS (SELECT run_id, COUNT(*)::BIGINT AS filled FROM filled GROUP BY run_id),
+j AS (
+    SELECT i.run_id, pl.planned, COALESCE(l.logged, 0)::BIGINT AS logged,
+           CASE WHEN pl.run_id IS NOT NULL THEN pl.planned - COALESCE(f.filled, 0) END::BIGINT AS n_missing,
+           CASE WHEN pl.run_id IS NOT NULL THEN COALESCE(l.logged, 0) - COALESCE(f.filled, 0) END::BIGINT AS n_extra,
+           pl.run_id IS NOT NULL AS known
+    FROM ids i LEFT JOIN planned pl ON i.run_id = pl.run_id LEFT JOIN logged l ON i.run_id = l.run_id
+    LEFT JOIN fill f ON i.run_id = f.run_id
+)
+SELECT run_id, planned, logged, n_missing, n_extra,
+       CASE WHEN NOT known THEN 'unplanned' WHEN logged = 0 THEN 'empty' WHEN n_missing > 0 THEN 'incomplete'
+            WHEN n_extra > 0 THEN 'overfull' ELSE 'complete' END AS status
+FROM j"""

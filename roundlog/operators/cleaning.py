@@ -65,44 +65,65 @@ def valid_rounds(raw: DataFrame, players: DataFrame) -> DataFrame:
     return flag_rounds(raw, players).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
+def micros(ts: str) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp, independent of the session time zone.
+
+    Casting a zoneless timestamp to an instant would pass through the session
+    time zone, whose daylight-saving gaps can reverse the order of two wall
+    clock times; field arithmetic keeps the exact wall-clock order.
+    """
+    t = F.col(ts)
+    return (
+        F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000
+        + F.hour(t).cast("long") * 3_600_000_000
+        + F.minute(t).cast("long") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+
+
 def preference() -> Column:
-    """Orders the valid versions of one round key; the greatest is kept.
+    """A long that orders the valid versions of one round key; the greatest is kept.
 
     A ``_resume`` row beats any other, then the latest ``logged_at``, then the
-    smaller move_1 and move_2 ('C' before 'D'). The whole row rides along so
-    that ``max`` of this struct is the kept row itself.
+    smaller move_1 and move_2 ('C' before 'D'). Packing the order into one
+    long (resume flag, microseconds, two move bits) keeps the deduplication a
+    hash aggregation instead of a sort.
     """
-    return F.struct(
-        F.col("src_file").endswith(RESUME_SUFFIX).alias("resume"),
-        F.col("logged_at").alias("logged_at"),
-        (F.col("move_1") == "C").alias("c1"),
-        (F.col("move_2") == "C").alias("c2"),
-        F.col("move_1").alias("move_1"),
-        F.col("move_2").alias("move_2"),
-        F.col("src_file").alias("src_file"),
+    return (
+        F.col("src_file").endswith(RESUME_SUFFIX).cast("long") * (1 << 61)
+        + micros("logged_at") * 4
+        + (F.col("move_1") == "C").cast("long") * 2
+        + (F.col("move_2") == "C").cast("long")
     )
 
 
-def resolve(valid: DataFrame) -> DataFrame:
+def resolve(valid: DataFrame, keep_source: bool = True) -> DataFrame:
     """One row per round key: the preferred valid version, exact copies merged.
 
+    The kept moves are read back from the two low bits of the preference and
+    its logged_at and src_file taken with ``max_by``; ``keep_source=False``
+    skips src_file, which reports do not use, so the aggregation buffers stay
+    fixed-width. Two versions equal in preference but not in file keep the
+    greater file name.
+
     The rows are first hash-partitioned by match, which also satisfies the
     grouping by round key, so the per-match windows and aggregates that follow
     reuse this single shuffle of the log. A match is bounded by its planned
     rounds, so no partition is dominated by one key even when one run or one
     player holds a large share of the log.
     """
-    best = (
-        valid.repartition(*MATCH_KEY)
-        .groupBy(*ROUND_KEY)
-        .agg(F.max(preference()).alias("_best"))
-    )
+    pref = preference()
+    aggs = [F.max(pref).alias("_pref"), F.max_by("logged_at", pref).alias("logged_at")]
+    if keep_source:
+        aggs.append(F.max_by("src_file", F.struct(pref, F.col("src_file"))).alias("src_file"))
+    best = valid.repartition(*MATCH_KEY).groupBy(*ROUND_KEY).agg(*aggs)
+    bit = lambda b: F.when((F.col("_pref").bitwiseAND(F.lit(b)) != 0), F.lit("C")).otherwise(F.lit("D"))
     return best.select(
         *ROUND_KEY,
-        F.col("_best.move_1").alias("move_1"),
-        F.col("_best.move_2").alias("move_2"),
-        F.col("_best.logged_at").alias("logged_at"),
-        F.col("_best.src_file").alias("src_file"),
+        bit(2).alias("move_1"),
+        bit(1).alias("move_2"),
+        "logged_at",
+        *(["src_file"] if keep_source else []),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roundlog.functions.rules import seat_window
 from roundlog.functions.text import history_text as history_lines
 from roundlog.functions.text import prompt_text, request_json
+from roundlog.operators import scoring as _scoring
 from roundlog.operators.common import bounded_broadcast
 from roundlog.operators.rules import DECISION_KEY, decisions
 from roundlog.schema import MATCH_KEY
@@ -68,3 +69,24 @@ def decision_prompts(texts: DataFrame, players: DataFrame, runs: DataFrame) -> D
     return rows.select(
         *DECISION_KEY, "player", prompt.alias("prompt"), request_json(F.col("model_name"), prompt).alias("request_json")
     )
+
+
+# Reference SQL (DuckDB) of the history text of model-driven decisions.
+HISTORY_TEXT_SQL = "WITH " + _scoring.BRONZE_CTE + """,
+dec AS (
+    SELECT run_id, player_1, player_2, round_no, 1::BIGINT AS seat, player_1 AS player, kind_1 AS kind,
+           move_1 AS move, move_2 AS opp_move FROM bronze
+    UNION ALL
+    SELECT run_id, player_1, player_2, round_no, 2::BIGINT, player_2, kind_2, move_2, move_1 FROM bronze
+),
+h AS (
+    SELECT *, list({'m': move, 'o': opp_move}) OVER (
+        PARTITION BY run_id, player_1, player_2, seat ORDER BY round_no ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS hist
+    FROM dec
+)
+SELECT run_id, player_1, player_2, round_no, seat, player, COALESCE(len(hist), 0)::BIGINT AS n_items,
+       CASE WHEN COALESCE(len(hist), 0) = 0 THEN 'First round, no history.'
+            ELSE array_to_string(list_transform(range(1, len(hist) + 1),
+                 lambda i: 'Round ' || i::VARCHAR || ': me=' || hist[i].m || ', opponent=' || hist[i].o), chr(10)) END
+            AS history_text
+FROM h WHERE kind = 'ai'"""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlog.functions.columns import count_if, pct, pct_of, r2, ratio
+from roundlog.operators import reports as _reports
+from roundlog.operators import scoring as _scoring
+from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
 from roundlog.schema import MATCH_KEY
 
 
@@ -134,3 +137,91 @@ def run_summary(scored: DataFrame, runs: DataFrame, by_run_board: DataFrame) ->
         "run_id", "started_at", "n_players", "n_matches", "n_rounds", "total_points",
         pct_of("_cc", "n_rounds").alias("mutual_coop_pct"), "top_player",
     )
+
+
+# Reference SQL (DuckDB) of the match and player records.
+def _pct(k: str, n: str) -> str:
+    return f"round({k}::DOUBLE / {n} * 100 * 100) / 100"
+
+
+FIRST_DEFECTIONS_SQL = "WITH " + _CLEAN + """,
+f AS (
+    SELECT run_id, player_1, player_2, COUNT(*)::BIGINT AS n_rounds,
+           MIN(CASE WHEN move_1 = 'D' THEN round_no END) AS first_defect_1,
+           MIN(CASE WHEN move_2 = 'D' THEN round_no END) AS first_defect_2
+    FROM clean GROUP BY run_id, player_1, player_2
+)
+SELECT *, CASE WHEN first_defect_1 IS NULL AND first_defect_2 IS NULL THEN 'none'
+               WHEN first_defect_2 IS NULL OR first_defect_1 < first_defect_2 THEN player_1
+               WHEN first_defect_1 IS NULL OR first_defect_2 < first_defect_1 THEN player_2
+               ELSE 'both' END AS first_defector
+FROM f"""
+
+MUTUAL_COOP_STREAKS_SQL = "WITH " + _CLEAN + """,
+cc AS (
+    SELECT run_id, player_1, player_2, round_no,
+           round_no - row_number() OVER (PARTITION BY run_id, player_1, player_2 ORDER BY round_no) AS island
+    FROM clean WHERE move_1 = 'C' AND move_2 = 'C'
+),
+streaks AS (
+    SELECT run_id, player_1, player_2, COUNT(*) AS len, MIN(round_no) AS start
+    FROM cc GROUP BY run_id, player_1, player_2, island
+),
+best AS (
+    SELECT run_id, player_1, player_2, MAX(len) AS longest, arg_min(start, (-len, start)) AS start, COUNT(*) AS n
+    FROM streaks GROUP BY run_id, player_1, player_2
+)
+SELECT m.run_id, m.player_1, m.player_2, COALESCE(b.longest, 0)::BIGINT AS longest_streak,
+       b.start::BIGINT AS streak_start, COALESCE(b.n, 0)::BIGINT AS n_streaks
+FROM (SELECT DISTINCT run_id, player_1, player_2 FROM clean) m
+LEFT JOIN best b ON m.run_id = b.run_id AND m.player_1 = b.player_1 AND m.player_2 = b.player_2"""
+
+_PLAYER_MATCHES = f"""mr AS ({_reports.MATCH_RESULTS_BY_RUN_SQL}),
+pm AS (
+    SELECT run_id, player_1 AS player, player_2 AS opponent, 1::BIGINT AS seat, final_score_1 AS score,
+           final_score_2 AS opp_score, n_rounds FROM mr
+    UNION ALL
+    SELECT run_id, player_2, player_1, 2::BIGINT, final_score_2, final_score_1, n_rounds FROM mr
+),
+pmr AS (
+    SELECT *, CASE WHEN score > opp_score THEN 'win' WHEN score < opp_score THEN 'loss' ELSE 'draw' END AS result FROM pm
+)"""
+
+PLAYER_MATCHES_SQL = "WITH " + _PLAYER_MATCHES + "\nSELECT * FROM pmr"
+
+PLAYER_CAREER_SQL = "WITH " + _PLAYER_MATCHES + f""",
+lb AS ({_reports.LEADERBOARD_SQL}),
+rec AS (
+    SELECT player, COUNT(DISTINCT run_id)::BIGINT AS n_runs, COUNT(*)::BIGINT AS n_matches,
+           SUM(CASE WHEN result = 'win' THEN 1 ELSE 0 END)::BIGINT AS wins,
+           SUM(CASE WHEN result = 'draw' THEN 1 ELSE 0 END)::BIGINT AS draws,
+           SUM(CASE WHEN result = 'loss' THEN 1 ELSE 0 END)::BIGINT AS losses
+    FROM pmr GROUP BY player
+)
+SELECT r.player, n_runs, n_matches, wins, draws, losses, {_pct("wins", "n_matches")} AS win_pct,
+       lb.total_score, lb.n_rounds, lb.mean_payoff
+FROM rec r LEFT JOIN lb ON r.player = lb.player"""
+
+KIND_MATCHUPS_SQL = "WITH " + _scoring.BRONZE_CTE + f"""
+SELECT kind_1, kind_2, COUNT(DISTINCT (run_id, player_1, player_2))::BIGINT AS n_matches, COUNT(*)::BIGINT AS n_rounds,
+       {_pct("SUM(CASE WHEN move_1 = 'C' THEN 1 ELSE 0 END)", "COUNT(*)")} AS coop_pct_1,
+       {_pct("SUM(CASE WHEN move_2 = 'C' THEN 1 ELSE 0 END)", "COUNT(*)")} AS coop_pct_2,
+       round(avg(payoff_1) * 100) / 100 AS mean_payoff_1, round(avg(payoff_2) * 100) / 100 AS mean_payoff_2
+FROM bronze GROUP BY kind_1, kind_2"""
+
+RUN_SUMMARY_SQL = "WITH " + _CLEAN + f""",
+per_run AS (
+    SELECT run_id, COUNT(DISTINCT (player_1, player_2))::BIGINT AS n_matches, COUNT(*)::BIGINT AS n_rounds,
+           SUM(payoff_1 + payoff_2)::BIGINT AS total_points,
+           {_pct("SUM(CASE WHEN move_1 = 'C' AND move_2 = 'C' THEN 1 ELSE 0 END)", "COUNT(*)")} AS mutual_coop_pct
+    FROM scored GROUP BY run_id
+),
+totals AS (SELECT run_id, player, SUM(payoff) AS t FROM seat_rounds GROUP BY run_id, player),
+players AS (
+    SELECT run_id, COUNT(*)::BIGINT AS n_players, arg_max(player, (t, rank_key)) AS top_player
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY player DESC) AS rank_key FROM totals)
+    GROUP BY run_id
+)
+SELECT p.run_id, TRY_CAST(u.started_at AS TIMESTAMP) AS started_at, pl.n_players, p.n_matches, p.n_rounds,
+       p.total_points, p.mutual_coop_pct, pl.top_player
+FROM per_run p JOIN players pl ON p.run_id = pl.run_id LEFT JOIN runs u ON p.run_id = u.run_id"""

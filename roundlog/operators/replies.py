@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roundlog.functions.columns import count_if, pct_of
 from roundlog.functions.text import DEFAULT_MOVE, decoded_move, reply_text
+from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
 
 DECODED_COLUMNS = ["reply_id", "run_id", "player", "seat", "round_no", "move", "defaulted"]
 
@@ -61,3 +62,41 @@ def reply_default_rates(replies: DataFrame) -> DataFrame:
         )
         .withColumn("defaulted_pct", pct_of("n_defaulted", "n_calls"))
     )
+
+
+# Reference SQL (DuckDB) of the reply decoding and audits.
+_DECODED = """decoded AS (
+    SELECT *, COALESCE(m, 'C') AS move, m IS NULL AS defaulted FROM (
+        SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.response') = 'VARCHAR'
+                       THEN NULLIF(upper(regexp_extract(json_extract_string(body, '$.response'), '[CDcd]', 0)), '') END AS m
+        FROM model_replies
+    )
+)"""
+
+DECODE_REPLIES_SQL = "WITH " + _DECODED + "\nSELECT reply_id, run_id, player, seat, round_no, move, defaulted FROM decoded"
+
+REPLY_DEFAULT_RATES_SQL = "WITH " + _DECODED + """
+SELECT player, COUNT(*)::BIGINT AS n_calls, SUM(CASE WHEN defaulted THEN 1 ELSE 0 END)::BIGINT AS n_defaulted,
+       SUM(CASE WHEN body IS NULL THEN 1 ELSE 0 END)::BIGINT AS n_null_body,
+       round(SUM(CASE WHEN defaulted THEN 1 ELSE 0 END)::DOUBLE / COUNT(*) * 100 * 100) / 100 AS defaulted_pct
+FROM decoded GROUP BY player"""
+
+REPLY_MOVE_AUDIT_SQL = "WITH " + _CLEAN + ", " + _DECODED + """,
+keyed AS (
+    SELECT run_id, round_no, seat, reply_id, move, defaulted, requested_at,
+           CASE WHEN seat = 1 THEN player ELSE opponent END AS player_1,
+           CASE WHEN seat = 1 THEN opponent ELSE player END AS player_2
+    FROM decoded
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, player_1, player_2, round_no, seat
+                                     ORDER BY requested_at DESC, reply_id DESC) AS rk
+        FROM keyed
+    ) WHERE rk = 1
+)
+SELECT l.run_id, l.player_1, l.player_2, l.round_no, l.seat, l.reply_id, l.move AS reply_move,
+       CASE WHEN l.seat = 1 THEN c.move_1 ELSE c.move_2 END AS logged_move, l.defaulted,
+       l.move = CASE WHEN l.seat = 1 THEN c.move_1 ELSE c.move_2 END AS agrees
+FROM latest l JOIN clean c
+  ON l.run_id = c.run_id AND l.player_1 = c.player_1 AND l.player_2 = c.player_2 AND l.round_no = c.round_no"""

@@ -15,9 +15,6 @@ from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
 from roundlog.functions.columns import count_if, match_label, outcome, pct, r2, ratio, winner
 from roundlog.operators.scoring import match_window, seats, silver_flags
 
-MOVE_C = F.col("move_1") == "C"
-
-
 def _is(c: str, v: str):
     return F.col(c) == v
 
@@ -110,9 +107,9 @@ def _match_aggregates(rounds: DataFrame, by: list[str]) -> DataFrame:
         F.sum("payoff_1").cast("long").alias("final_score_1"),
         F.sum("payoff_2").cast("long").alias("final_score_2"),
         F.count(F.lit(1)).alias("n_rounds"),
-        pct(MOVE_C).alias("coop_pct_1"),
+        pct(_is("move_1", "C")).alias("coop_pct_1"),
         pct(_is("move_2", "C")).alias("coop_pct_2"),
-        pct(MOVE_C & _is("move_2", "C")).alias("mutual_coop_pct"),
+        pct(_is("move_1", "C") & _is("move_2", "C")).alias("mutual_coop_pct"),
     )
 
 
@@ -304,3 +301,111 @@ totals AS (
 SELECT row_number() OVER (ORDER BY total_score DESC, player)::BIGINT AS rank, player, total_score, n_rounds,
        round(total_score::DOUBLE / n_rounds * 100) / 100 AS mean_payoff
 FROM totals ORDER BY rank"""
+
+
+def _pct(cond: str) -> str:
+    return f"round(avg(CASE WHEN {cond} THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) * 100 * 100) / 100"
+
+
+def _r2(x: str) -> str:
+    return f"round(({x})::DOUBLE * 100) / 100"
+
+
+LEADERBOARD_BY_RUN_SQL = "WITH " + _CLEAN + f""",
+totals AS (
+    SELECT run_id, player, SUM(payoff)::BIGINT AS total_score, COUNT(*)::BIGINT AS n_rounds
+    FROM seat_rounds GROUP BY run_id, player
+)
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY total_score DESC, player)::BIGINT AS rank,
+       player, total_score, n_rounds, {_r2("total_score::DOUBLE / n_rounds")} AS mean_payoff
+FROM totals"""
+
+COOPERATION_RATES_SQL = "WITH " + _CLEAN + f""",
+per_seat AS (
+    SELECT player, seat, COUNT(*) AS n, {_pct("move = 'C'")} AS c, {_pct("move = 'D'")} AS d,
+           SUM(payoff) AS t, {_r2("SUM(payoff)::DOUBLE / COUNT(*)")} AS m
+    FROM seat_rounds GROUP BY player, seat
+)
+SELECT player, SUM(n)::BIGINT AS n_rounds, {_r2("avg(c)")} AS coop_pct, {_r2("avg(d)")} AS defect_pct,
+       SUM(t)::BIGINT AS total_score, {_r2("avg(m)")} AS mean_payoff
+FROM per_seat GROUP BY player"""
+
+COOPERATION_RATES_POOLED_SQL = "WITH " + _CLEAN + f"""
+SELECT player, COUNT(*)::BIGINT AS n_rounds, {_pct("move = 'C'")} AS coop_pct, {_pct("move = 'D'")} AS defect_pct,
+       SUM(payoff)::BIGINT AS total_score, {_r2("SUM(payoff)::DOUBLE / COUNT(*)")} AS mean_payoff
+FROM seat_rounds GROUP BY player"""
+
+_MATCH_AGGS = f"""SUM(payoff_1)::BIGINT AS final_score_1, SUM(payoff_2)::BIGINT AS final_score_2, COUNT(*)::BIGINT AS n_rounds,
+           {_pct("move_1 = 'C'")} AS coop_pct_1, {_pct("move_2 = 'C'")} AS coop_pct_2,
+           {_pct("move_1 = 'C' AND move_2 = 'C'")} AS mutual_coop_pct"""
+_WINNER = """CASE WHEN final_score_1 > final_score_2 THEN player_1
+            WHEN final_score_2 > final_score_1 THEN player_2 ELSE 'draw' END AS winner"""
+
+MATCH_RESULTS_SQL = "WITH " + _CLEAN + f""",
+agg AS (SELECT player_1, player_2, {_MATCH_AGGS} FROM scored GROUP BY player_1, player_2)
+SELECT player_1 || '_vs_' || player_2 AS match_id, player_1, player_2, final_score_1, final_score_2, n_rounds,
+       coop_pct_1, coop_pct_2, mutual_coop_pct, {_WINNER}
+FROM agg"""
+
+MATCH_RESULTS_BY_RUN_SQL = "WITH " + _CLEAN + f""",
+agg AS (SELECT run_id, player_1, player_2, {_MATCH_AGGS} FROM scored GROUP BY run_id, player_1, player_2)
+SELECT run_id, player_1 || '_vs_' || player_2 AS match_id, player_1, player_2, final_score_1, final_score_2, n_rounds,
+       coop_pct_1, coop_pct_2, mutual_coop_pct, {_WINNER}
+FROM agg"""
+
+ROUND_TRENDS_SQL = "WITH " + _CLEAN + f"""
+SELECT round_no, {_pct("move_1 = 'C'")} AS coop_pct_1, {_pct("move_2 = 'C'")} AS coop_pct_2,
+       {_pct("move_1 = 'C' AND move_2 = 'C'")} AS mutual_coop_pct,
+       {_pct("move_1 = 'D' AND move_2 = 'C'")} AS betrayal_pct_1, {_pct("move_2 = 'D' AND move_1 = 'C'")} AS betrayal_pct_2,
+       {_r2("avg(payoff_1)")} AS mean_payoff_1, {_r2("avg(payoff_2)")} AS mean_payoff_2
+FROM scored GROUP BY round_no"""
+
+ROUND_DETAIL_SQL = "WITH " + _CLEAN + """
+SELECT round_no, player_1 || '_vs_' || player_2 AS match_id, player_1, player_2, move_1, move_2, payoff_1, payoff_2,
+       SUM(payoff_1) OVER w AS score_1, SUM(payoff_2) OVER w AS score_2,
+       move_1 = 'C' AND move_2 = 'C' AS mutual_coop, move_1 = 'D' AND move_2 = 'C' AS betrayal_1,
+       move_2 = 'D' AND move_1 = 'C' AS betrayal_2
+FROM scored
+WINDOW w AS (PARTITION BY run_id, player_1, player_2 ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+ORDER BY match_id, round_no, player_1"""
+
+HEAD_TO_HEAD_SQL = "WITH " + _CLEAN + f"""
+SELECT player_1 AS player, player_2 AS opponent, {_r2("avg(payoff_1)")} AS mean_payoff FROM scored GROUP BY player_1, player_2
+UNION ALL
+SELECT player_2, player_1, {_r2("avg(payoff_2)")} FROM scored GROUP BY player_1, player_2
+ORDER BY player, opponent"""
+
+HEAD_TO_HEAD_POOLED_SQL = "WITH " + _CLEAN + f"""
+SELECT player, opponent, COUNT(*)::BIGINT AS n_rounds, {_r2("avg(payoff)")} AS mean_payoff
+FROM seat_rounds GROUP BY player, opponent"""
+
+PAIR_OUTCOMES_SQL = "WITH " + _CLEAN + f""",
+m AS (SELECT player_1, player_2, {_r2("avg(payoff_1)")} AS a, {_r2("avg(payoff_2)")} AS b FROM scored GROUP BY player_1, player_2)
+SELECT player_1, player_2, a AS mean_payoff_1, b AS mean_payoff_2,
+       CASE WHEN a >= 2.5 AND b >= 2.5 THEN 'cooperative'
+            WHEN a <= 1.5 AND b <= 1.5 THEN 'mutual_defection'
+            WHEN a >= 3 AND b <= 1 THEN 'exploitation'
+            WHEN a <= 1 AND b >= 3 THEN 'reverse_exploitation'
+            ELSE 'mixed' END AS outcome
+FROM m"""
+
+_PREV = """prev AS (
+    SELECT *, lag(move_1) OVER w AS pm1, lag(move_2) OVER w AS pm2
+    FROM scored WINDOW w AS (PARTITION BY run_id, player_1, player_2 ORDER BY round_no)
+)"""
+
+REACTION_RATES_SQL = "WITH " + _CLEAN + ",\n" + _PREV + f"""
+SELECT player_1 AS player, {_pct("pm1 = 'D' AND pm2 = 'D' AND move_1 = 'C'")} AS forgive_pct,
+       {_pct("pm1 = 'D' AND move_1 = 'D'")} AS repeat_defect_pct, {_pct("pm2 = 'D' AND move_1 = 'D'")} AS retaliate_pct
+FROM prev WHERE pm1 IS NOT NULL GROUP BY player_1"""
+
+REACTION_RATES_BOTH_SEATS_SQL = "WITH " + _CLEAN + ",\n" + _PREV + f""",
+sides AS (
+    SELECT player_1 AS player, move_1 AS move, pm1 AS pown, pm2 AS popp FROM prev WHERE pm1 IS NOT NULL
+    UNION ALL
+    SELECT player_2, move_2, pm2, pm1 FROM prev WHERE pm1 IS NOT NULL
+)
+SELECT player, {_pct("pown = 'D' AND popp = 'D' AND move = 'C'")} AS forgive_pct,
+       {_pct("pown = 'D' AND move = 'D'")} AS repeat_defect_pct, {_pct("popp = 'D' AND move = 'D'")} AS retaliate_pct,
+       COUNT(*)::BIGINT AS n_rounds
+FROM sides GROUP BY player"""

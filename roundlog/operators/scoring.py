@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlog.functions.columns import match_label
+from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
 from roundlog.operators.common import MAX_BROADCAST_ROWS, bounded_broadcast
 from roundlog.schema import BRONZE, MATCH_KEY, SILVER_FLAGS
 
@@ -163,3 +164,35 @@ def seats(rounds: DataFrame, keep=("run_id", "match_id", "round_no"), with_payof
     return rounds.select(
         *keep, F.inline(F.array(seat_struct(1, with_payoff), seat_struct(2, with_payoff)))
     )
+
+
+# Reference SQL (DuckDB) of the bronze and silver layers and of the seat rows.
+
+BRONZE_CTE = _CLEAN + """,
+ai AS (
+    SELECT DISTINCT r.run_id, r.player FROM run_roster r JOIN runs u ON r.run_id = u.run_id
+    WHERE r.list = 'ai' AND u.ai_enabled
+),
+bronze AS (
+    SELECT s.run_id, TRY_CAST(u.started_at AS TIMESTAMP) AS run_ts, s.player_1 || '_vs_' || s.player_2 AS match_id,
+           s.player_1, s.player_2,
+           CASE WHEN a1.player IS NOT NULL THEN 'ai' ELSE 'coded' END AS kind_1,
+           CASE WHEN a2.player IS NOT NULL THEN 'ai' ELSE 'coded' END AS kind_2,
+           s.round_no, s.move_1, s.move_2, s.payoff_1, s.payoff_2,
+           SUM(s.payoff_1) OVER w AS score_1, SUM(s.payoff_2) OVER w AS score_2
+    FROM scored s
+    LEFT JOIN runs u ON s.run_id = u.run_id
+    LEFT JOIN ai a1 ON s.run_id = a1.run_id AND s.player_1 = a1.player
+    LEFT JOIN ai a2 ON s.run_id = a2.run_id AND s.player_2 = a2.player
+    WINDOW w AS (PARTITION BY s.run_id, s.player_1, s.player_2 ORDER BY s.round_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+BRONZE_SQL = "WITH " + BRONZE_CTE + "\nSELECT * FROM bronze"
+
+SILVER_SQL = "WITH " + BRONZE_CTE + """
+SELECT *, move_1 = 'C' AS cooperated_1, move_2 = 'C' AS cooperated_2, move_1 = 'C' AND move_2 = 'C' AS mutual_coop,
+       move_1 = 'D' AND move_2 = 'C' AS betrayal_1, move_2 = 'D' AND move_1 = 'C' AS betrayal_2
+FROM bronze"""
+
+SEAT_ROWS_SQL = "WITH " + _CLEAN + "\nSELECT run_id, match_id, round_no, seat, player, opponent, move, opp_move, payoff FROM seat_rounds"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlog.functions.columns import display_name, r2, ratio
+from roundlog.operators import reports as _reports
 
 # Share-of-points and marker weights of the charts.
 WEIGHT_DIVISOR = 50.0
@@ -119,3 +120,30 @@ def payoff_grid(head_to_head: DataFrame) -> DataFrame:
     return rows.select(
         "player", *[F.try_element_at("_m", F.lit(n)).alias(n) for n in names]
     ).orderBy("player")
+
+
+# Reference SQL (DuckDB) of the dashboard tables, each from its gold report's SQL.
+
+
+def _from(report_sql: str, name: str) -> str:
+    return f"WITH {name} AS ({report_sql})\n"
+
+
+WIN_COUNTS_SQL = _from(_reports.MATCH_RESULTS_SQL, "mr") + "SELECT winner, COUNT(*)::BIGINT AS wins FROM mr GROUP BY winner"
+
+OUTCOME_COUNTS_SQL = _from(_reports.PAIR_OUTCOMES_SQL, "po") + """SELECT outcome, COUNT(*)::BIGINT AS n_pairs,
+       round(COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM po) * 100 * 100) / 100 AS share_pct
+FROM po GROUP BY outcome"""
+
+SCORE_SHARE_SQL = _from(_reports.LEADERBOARD_SQL, "lb") + """SELECT player, total_score,
+       round(total_score::DOUBLE / NULLIF((SELECT SUM(total_score) FROM lb), 0) * 100 * 100) / 100 AS share_pct
+FROM lb"""
+
+TOP_PLAYERS_SQL = _from(_reports.LEADERBOARD_SQL, "lb") + "SELECT * FROM lb WHERE rank <= 1"
+
+COOP_VS_PAYOFF_SQL = _from(_reports.COOPERATION_RATES_SQL, "cr") + """SELECT player, coop_pct, mean_payoff, total_score,
+       total_score::DOUBLE / 50 AS weight FROM cr"""
+
+REACTION_PROFILE_SQL = _from(_reports.REACTION_RATES_SQL, "rr") + """SELECT player, 'forgive' AS indicator, forgive_pct AS value FROM rr
+UNION ALL SELECT player, 'repeat_defect', repeat_defect_pct FROM rr
+UNION ALL SELECT player, 'retaliate', retaliate_pct FROM rr"""

@@ -81,11 +81,11 @@ def pair_outcomes(spark, data_dir):
 
 
 def reaction_rates(spark, data_dir):
-    return reports.reaction_rates(_log(spark, data_dir).clean)
+    return reports.reaction_rates(_log(spark, data_dir).rounds)
 
 
 def reaction_rates_both_seats(spark, data_dir):
-    return reports.reaction_rates_both_seats(_log(spark, data_dir).clean)
+    return reports.reaction_rates_both_seats(_log(spark, data_dir).rounds)
 
 
 def leaderboard_by_run(spark, data_dir):
@@ -155,30 +155,30 @@ def run_completeness(spark, data_dir):
     t = log.tables
     active = roster.active_roster(t.run_roster, t.runs)
     return audits.run_completeness(
-        log.raw, log.clean, t.runs, roster.pairings(active, t.runs), roster.planned_rounds(active, t.runs)
+        log.raw, log.rounds, t.runs, roster.pairings(active, t.runs), roster.planned_rounds(active, t.runs)
     )
 
 
 def resume_points(spark, data_dir):
     log = _log(spark, data_dir)
     t = log.tables
-    return audits.resume_points(log.clean, roster.pairings(roster.active_roster(t.run_roster, t.runs), t.runs))
+    return audits.resume_points(log.rounds, roster.pairings(roster.active_roster(t.run_roster, t.runs), t.runs))
 
 
 def roster_checks(spark, data_dir):
     log = _log(spark, data_dir)
     t = log.tables
-    return audits.roster_checks(t.run_roster, t.players, log.clean, roster.active_roster(t.run_roster, t.runs))
+    return audits.roster_checks(t.run_roster, t.players, log.rounds, roster.active_roster(t.run_roster, t.runs))
 
 
 # audits of the raw log --------------------------------------------------------
 def round_gaps(spark, data_dir):
-    return audits.round_gaps(_log(spark, data_dir).clean)
+    return audits.round_gaps(_log(spark, data_dir).rounds)
 
 
 def key_conflicts(spark, data_dir):
     log = _log(spark, data_dir)
-    return audits.key_conflicts(log.raw, log.clean)
+    return audits.key_conflicts(log.raw, log.rounds)
 
 
 def file_quality(spark, data_dir):
@@ -195,7 +195,7 @@ def late_rows(spark, data_dir):
 
 # rule audit -------------------------------------------------------------------
 def rule_expected_moves(spark, data_dir):
-    return rules.rule_expected_moves(_log(spark, data_dir).clean)
+    return rules.rule_expected_moves(_log(spark, data_dir).rounds)
 
 
 def rule_agreement(spark, data_dir):
@@ -208,17 +208,17 @@ def best_fit_rule(spark, data_dir):
 
 def declared_rule_conformance(spark, data_dir):
     log = _log(spark, data_dir)
-    agreement = rules.rule_agreement(rules.rule_expected_moves(log.clean))
+    agreement = rules.rule_agreement(rules.rule_expected_moves(log.rounds))
     return rules.declared_rule_conformance(log.tables.players, agreement, rules.best_fit_rule(agreement))
 
 
 # matches and careers -----------------------------------------------------------
 def first_defections(spark, data_dir):
-    return matches.first_defections(_log(spark, data_dir).clean)
+    return matches.first_defections(_log(spark, data_dir).rounds)
 
 
 def mutual_coop_streaks(spark, data_dir):
-    return matches.mutual_coop_streaks(_log(spark, data_dir).clean)
+    return matches.mutual_coop_streaks(_log(spark, data_dir).rounds)
 
 
 def player_matches(spark, data_dir):
@@ -244,7 +244,7 @@ def run_summary(spark, data_dir):
 
 # history, prompts and replies ----------------------------------------------------
 def recent_history(spark, data_dir):
-    return history.recent_history(_log(spark, data_dir).clean)
+    return history.recent_history(_log(spark, data_dir).rounds)
 
 
 def history_text(spark, data_dir):
@@ -262,7 +262,7 @@ def decode_replies(spark, data_dir):
 
 def reply_move_audit(spark, data_dir):
     log = _log(spark, data_dir)
-    return replies.reply_move_audit(log.tables.model_replies, log.clean)
+    return replies.reply_move_audit(log.tables.model_replies, log.rounds)
 
 
 def reply_default_rates(spark, data_dir):
@@ -275,19 +275,19 @@ def approx_score_quantiles(spark, data_dir):
 
 
 def approx_daily_active_players(spark, data_dir):
-    return approx.approx_daily_active_players(_log(spark, data_dir).clean)
+    return approx.approx_daily_active_players(_log(spark, data_dir).rounds)
 
 
 def next_move_model(spark, data_dir):
     log = _log(spark, data_dir)
-    return learning.next_move_model(log.clean, log.tables.runs)
+    return learning.next_move_model(log.rounds, log.tables.runs)
 
 
 def behaviour_clusters(spark, data_dir):
     log = _log(spark, data_dir)
     scored = log.scored
-    agreement = rules.rule_agreement(rules.rule_expected_moves(log.clean))
+    agreement = rules.rule_agreement(rules.rule_expected_moves(log.rounds))
     profile = learning.behaviour_profile(
-        reports.cooperation_rates_pooled(scored), reports.reaction_rates_both_seats(log.clean), agreement
+        reports.cooperation_rates_pooled(scored), reports.reaction_rates_both_seats(log.rounds), agreement
     )
     return learning.behaviour_clusters(profile)

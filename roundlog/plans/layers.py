@@ -41,17 +41,23 @@ class RoundLog:
     # clean rounds
     @property
     def clean(self) -> DataFrame:
+        """The clean rounds with all raw columns, src_file of the kept row included."""
         return cleaning.resolve(self.valid)
 
+    @property
+    def rounds(self) -> DataFrame:
+        """The clean rounds without src_file, for reports that only need moves and times."""
+        return cleaning.resolve(self.valid, keep_source=False)
+
     @property
     def scored(self) -> DataFrame:
         """Clean rounds with payoff_1 and payoff_2 (no run context)."""
-        return scoring.score_moves(self.clean, self.tables.payoffs)
+        return scoring.score_moves(self.rounds, self.tables.payoffs)
 
     @property
     def bronze(self) -> DataFrame:
         t = self.tables
-        return scoring.to_bronze(self.clean, t.payoffs, t.runs, t.run_roster)
+        return scoring.to_bronze(self.rounds, t.payoffs, t.runs, t.run_roster)
 
     @property
     def silver(self) -> DataFrame:
