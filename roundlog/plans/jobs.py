@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roundlog.operators import (
     approx, audits, cleaning, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
 )
+from roundlog.plans import refresh
 from roundlog.plans.layers import RoundLog
+from roundlog.sources import storage
 
 
 def _log(spark, data_dir) -> RoundLog:
@@ -291,3 +293,41 @@ def behaviour_clusters(spark, data_dir):
         reports.cooperation_rates_pooled(scored), reports.reaction_rates_both_seats(log.rounds), agreement
     )
     return learning.behaviour_clusters(profile)
+
+
+# stored layers ---------------------------------------------------------------------
+def _lake(spark, data_dir) -> str:
+    return storage.lake_root(spark, data_dir)
+
+
+def bronze_ingest(spark, data_dir):
+    """Write bronze (and the quarantine) for the input folder; returns the stored bronze."""
+    return refresh.ingest_bronze(spark, data_dir, _lake(spark, data_dir))
+
+
+def silver_build(spark, data_dir):
+    """Write bronze then silver for the input folder; returns the stored silver."""
+    lake = _lake(spark, data_dir)
+    refresh.ingest_bronze(spark, data_dir, lake)
+    return refresh.build_silver(spark, lake)
+
+
+def gold_refresh(spark, data_dir):
+    """Write bronze, silver and the eight gold tables; returns each gold table's size."""
+    lake = _lake(spark, data_dir)
+    refresh.ingest_bronze(spark, data_dir, lake)
+    refresh.build_silver(spark, lake)
+    return refresh.refresh_gold(spark, lake)
+
+
+def tournament_refresh(spark, data_dir):
+    """Refresh every layer from the raw log; returns one row per table written."""
+    return refresh.tournament_refresh(spark, data_dir, _lake(spark, data_dir))
+
+
+def dashboard_refresh(spark, data_dir):
+    """Derive the dashboard tables from stored gold, refreshing gold first when it is missing."""
+    lake = _lake(spark, data_dir)
+    if not storage.exists(spark, refresh.Lake(lake).gold("head_to_head")):
+        refresh.tournament_refresh(spark, data_dir, lake)
+    return refresh.dashboard_refresh(spark, lake)
