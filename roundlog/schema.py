@@ -64,3 +64,15 @@ BRONZE = _struct(
 )
 SILVER_FLAGS = ["cooperated_1", "cooperated_2", "mutual_coop", "betrayal_1", "betrayal_2"]
 SILVER = T.StructType(BRONZE.fields + [T.StructField(c, B, True) for c in SILVER_FLAGS])
+
+# Per-run partial tables kept by the round stream.
+STREAM_QUARANTINE = T.StructType(QUARANTINE.fields + [T.StructField("batch_id", L, True)])
+RUN_PLAYERS = _struct(("run_id", S), ("player", S), ("total_score", L), ("n_rounds", L))
+MATCH_SCORES = _struct(
+    ("run_id", S), ("player_1", S), ("player_2", S), ("score_1", L), ("score_2", L),
+    ("n_rounds", L), ("last_round", L), ("last_logged_at", TS),
+)
+HOURLY = _struct(("run_id", S), ("window_start", TS), ("n_rounds", L), ("n_c_moves", L), ("n_mutual", L))
+RUN_PROGRESS = _struct(
+    ("run_id", S), ("n_rounds", L), ("n_matches", L), ("first_logged_at", TS), ("last_logged_at", TS),
+)
