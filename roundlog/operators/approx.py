@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundlog.operators.common import bounded_broadcast
 
-# Relative error of the distinct-player sketch, and the estimate below which a
-# day's players are counted exactly instead.
+# Relative error of the distinct-player sketch, and the count below which a
+# day's players are reported exactly.
 DISTINCT_RSD = 0.01
 EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10_000
@@ -27,27 +26,27 @@ def approx_score_quantiles(player_matches: DataFrame, accuracy: int = QUANTILE_A
 
 
 def approx_daily_active_players(clean: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per logging day: exact clean rounds and the number of distinct players seated.
-
-    Each day's players are estimated with a HyperLogLog++ sketch (relative
-    standard deviation ``rsd``), merged map-side so no day's players are ever
-    gathered in one place. Days whose estimate is below ``exact_below`` are
-    then counted exactly from their distinct (day, player) pairs, so small
-    counts are exact; only those days' rows take the exact path.
+    """Per logging day: clean rounds and the number of distinct players seated, in one pass.
+
+    Seat rows are first combined map-side into distinct (day, player) pairs
+    with their seat-round counts, so the shuffle carries at most one row per
+    player and day from each task, however many rounds a day holds. Per day,
+    the pairs give the exact player count and a HyperLogLog++ estimate
+    (relative standard deviation ``rsd``); the exact count is reported when
+    it is below ``exact_below``, the estimate above it, for a trend chart
+    whose large values need not be exact.
     """
     seated = clean.select(
         F.to_date("logged_at").alias("day"), F.explode(F.array("player_1", "player_2")).alias("player")
     )
-    estimate = seated.groupBy("day").agg(
-        (F.count(F.lit(1)) / 2).cast("long").alias("n_rounds"),
+    pairs = seated.groupBy("day", "player").agg(F.count(F.lit(1)).alias("_seat_rounds"))
+    per_day = pairs.groupBy("day").agg(
+        (F.sum("_seat_rounds") / 2).cast("long").alias("n_rounds"),
+        F.count(F.lit(1)).alias("_exact"),
         F.approx_count_distinct("player", rsd).alias("_estimate"),
     )
-    small_days = bounded_broadcast(estimate.where(F.col("_estimate") < exact_below).select("day"))
-    exact = (
-        seated.join(small_days, "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("player").alias("_exact"))
-    )
-    return estimate.join(exact, "day", "left").select(
-        "day", "n_rounds", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("n_players")
+    return per_day.select(
+        "day",
+        "n_rounds",
+        F.when(F.col("_exact") < exact_below, F.col("_exact")).otherwise(F.col("_estimate")).cast("long").alias("n_players"),
     )

@@ -22,10 +22,10 @@ REASONS = ["null_move", "bad_move", "bad_round", "self_play", "unknown_player"]
 RAW_COLUMNS = GAME_ROUNDS.fieldNames()
 
 
-def _known_names(players: DataFrame, alias: str) -> DataFrame:
-    return bounded_broadcast(
-        players.select(F.col("player").alias(alias)).where(F.col(alias).isNotNull()).dropDuplicates()
-    )
+def _known_names(players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The register's names as two lookup sides, one per seat, sized once."""
+    names = bounded_broadcast(players.select("player").where(F.col("player").isNotNull()).dropDuplicates())
+    return names.select(F.col("player").alias("_known_1")), names.select(F.col("player").alias("_known_2"))
 
 
 def reason_column(known_1: Column, known_2: Column) -> Column:
@@ -45,8 +45,7 @@ def flag_rounds(raw: DataFrame, players: DataFrame) -> DataFrame:
     Name checks are exact (case and spaces count) and use the register as a
     size-checked broadcast lookup, so the log itself is not shuffled here.
     """
-    k1 = _known_names(players, "_known_1")
-    k2 = _known_names(players, "_known_2")
+    k1, k2 = _known_names(players)
     return (
         raw.join(k1, raw["player_1"] == k1["_known_1"], "left")
         .join(k2, raw["player_2"] == k2["_known_2"], "left")
@@ -97,7 +96,7 @@ def preference() -> Column:
     )
 
 
-def resolve(valid: DataFrame, keep_source: bool = True) -> DataFrame:
+def resolve(valid: DataFrame, keep_source: bool = True, by_range: bool = False) -> DataFrame:
     """One row per round key: the preferred valid version, exact copies merged.
 
     The kept moves are read back from the two low bits of the preference and
@@ -110,13 +109,17 @@ def resolve(valid: DataFrame, keep_source: bool = True) -> DataFrame:
     grouping by round key, so the per-match windows and aggregates that follow
     reuse this single shuffle of the log. A match is bounded by its planned
     rounds, so no partition is dominated by one key even when one run or one
-    player holds a large share of the log.
+    player holds a large share of the log. ``by_range`` range-partitions by
+    match instead (Spark samples the keys first): a task then holds a
+    contiguous slice of runs, so a layer written partitioned by run gets few
+    files per run while a large run still spreads over several tasks.
     """
     pref = preference()
     aggs = [F.max(pref).alias("_pref"), F.max_by("logged_at", pref).alias("logged_at")]
     if keep_source:
         aggs.append(F.max_by("src_file", F.struct(pref, F.col("src_file"))).alias("src_file"))
-    best = valid.repartition(*MATCH_KEY).groupBy(*ROUND_KEY).agg(*aggs)
+    spread = valid.repartitionByRange(*MATCH_KEY) if by_range else valid.repartition(*MATCH_KEY)
+    best = spread.groupBy(*ROUND_KEY).agg(*aggs)
     bit = lambda b: F.when((F.col("_pref").bitwiseAND(F.lit(b)) != 0), F.lit("C")).otherwise(F.lit("D"))
     return best.select(
         *ROUND_KEY,

@@ -19,5 +19,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     task: past the bound it is joined by a shuffle instead, which adaptive
     execution may still turn into a broadcast if it proves small at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows, counted without reading past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows

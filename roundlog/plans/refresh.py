@@ -63,7 +63,7 @@ def write_bronze_runs(raw: DataFrame, tables: Tables, lake: Lake) -> None:
     storage.write_runs(flagged.where(F.col("reason").isNotNull()), lake.quarantine)
     valid = flagged.where(F.col("reason").isNull()).select(*cleaning.RAW_COLUMNS)
     bronze = scoring.to_bronze(
-        cleaning.resolve(valid, keep_source=False), tables.payoffs, tables.runs, tables.run_roster
+        cleaning.resolve(valid, keep_source=False, by_range=True), tables.payoffs, tables.runs, tables.run_roster
     )
     storage.write_runs(bronze, lake.bronze)
 
