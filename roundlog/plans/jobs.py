@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roundlog import schema as S
 from roundlog.operators import (
     approx, audits, cleaning, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
 )
@@ -23,8 +24,14 @@ def _log(spark, data_dir) -> RoundLog:
 
 # raw log, quarantine and clean rounds -------------------------------------
 def validate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows failing validation, each with the first reason that applies."""
-    return _log(spark, data_dir).quarantine
+    """Raw rows failing validation, each with the first reason that applies.
+
+    The rows are written to the quarantine table (partitioned by run) and
+    returned as stored.
+    """
+    path = refresh.Lake(_lake(spark, data_dir)).quarantine
+    storage.write_runs(_log(spark, data_dir).quarantine, path)
+    return storage.read_runs(spark, path, S.QUARANTINE)
 
 
 def clean_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ writes the same tables.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ class Lake:
         return os.path.join(self.root, "dashboard", name)
 
 
+# Independent tables of one stage are written by this many concurrent Spark
+# jobs, so small report tables do not leave the cluster idle one after another.
+WRITE_THREADS = 4
+
+
+def write_concurrently(tables: dict[str, DataFrame]) -> None:
+    """Write each DataFrame to its path (whole-table overwrite), several jobs at a time.
+
+    The first failure is raised once the running writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(storage.write_table, df, path) for path, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return storage.read_runs(spark, lake.bronze, S.BRONZE)
 
@@ -121,12 +138,11 @@ def refresh_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rebuild the eight gold tables from silver, register them as views, report their sizes."""
     lake = Lake(lake_dir)
     silver = read_silver(spark, lake)
-    paths = {}
-    for name, df in reports.gold_tables(silver).items():
-        storage.write_table(df, lake.gold(name))
+    tables = reports.gold_tables(silver)
+    write_concurrently({lake.gold(name): df for name, df in tables.items()})
+    for name in tables:
         storage.read_table(spark, lake.gold(name)).createOrReplaceTempView(name)
-        paths[name] = lake.gold(name)
-    return storage.row_counts(spark, paths)
+    return storage.row_counts(spark, {name: lake.gold(name) for name in tables})
 
 
 def tournament_refresh(spark: SparkSession, data_dir: str, lake_dir: str) -> DataFrame:
@@ -167,8 +183,7 @@ def dashboard_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
         "score_share": summaries.score_share(g["leaderboard"]),
         "payoff_grid": summaries.payoff_grid(g["head_to_head"]),
     }
-    for name, df in derived.items():
-        storage.write_table(df, lake.dashboard(name))
+    write_concurrently({lake.dashboard(name): df for name, df in derived.items()})
     return storage.row_counts(spark, {name: lake.dashboard(name) for name in DASHBOARD_TABLES})
 
 
