@@ -36,11 +36,12 @@ def test_daily_active_players_against_exact_counts(spark):
     con = duck(data_dir("sf0.01"))
     from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE
 
-    exact = con.execute("WITH " + CLEAN_ROUNDS_CTE + """
-        SELECT CAST(logged_at AS DATE) AS day, COUNT(*) AS n_rounds,
-               (SELECT COUNT(DISTINCT p) FROM (SELECT unnest([c2.player_1, c2.player_2]) AS p FROM clean c2
-                 WHERE CAST(c2.logged_at AS DATE) = CAST(c.logged_at AS DATE))) AS n_players
-        FROM clean c GROUP BY 1""").df()
+    exact = con.execute("WITH " + CLEAN_ROUNDS_CTE + """,
+        d AS (SELECT CAST(logged_at AS DATE) AS day, player_1, player_2 FROM clean),
+        r AS (SELECT day, COUNT(*) AS n_rounds FROM d GROUP BY day),
+        p AS (SELECT day, COUNT(DISTINCT player) AS n_players
+              FROM (SELECT day, player_1 AS player FROM d UNION ALL SELECT day, player_2 FROM d) GROUP BY day)
+        SELECT r.day, r.n_rounds, p.n_players FROM r JOIN p ON r.day = p.day""").df()
     assert len(exact) == len(got)
     for _, r in exact.iterrows():
         g = got.loc[pd.Timestamp(r["day"]).date()]
