@@ -205,7 +205,7 @@ def run_completeness(raw: DataFrame, clean: DataFrame, runs: DataFrame, pairs: D
     )
 
 
-# Reference SQL (DuckDB) of the audits.
+# Equivalent SQL (DuckDB) of the audits.
 LAYER_STATS_SQL = """SELECT COUNT(DISTINCT src_file)::BIGINT AS n_files, COUNT(*)::BIGINT AS n_rows,
        COUNT(DISTINCT run_id)::BIGINT AS n_runs FROM game_rounds"""
 

@@ -135,7 +135,7 @@ def clean_moves(raw: DataFrame, players: DataFrame) -> DataFrame:
     return resolve(valid_rounds(raw, players))
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating the
+# Equivalent SQL (DuckDB, over views named after the input tables) stating the
 # quarantine and the clean rounds; reports build on ``CLEAN_ROUNDS_CTE``.
 FLAGGED_ROUNDS_CTE = """
 flagged AS (

@@ -71,7 +71,7 @@ def decision_prompts(texts: DataFrame, players: DataFrame, runs: DataFrame) -> D
     )
 
 
-# Reference SQL (DuckDB) of the history text of model-driven decisions.
+# Equivalent SQL (DuckDB) of the history text of model-driven decisions.
 HISTORY_TEXT_SQL = "WITH " + _scoring.BRONZE_CTE + """,
 dec AS (
     SELECT run_id, player_1, player_2, round_no, 1::BIGINT AS seat, player_1 AS player, kind_1 AS kind,

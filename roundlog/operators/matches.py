@@ -139,7 +139,7 @@ def run_summary(scored: DataFrame, runs: DataFrame, by_run_board: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB) of the match and player records.
+# Equivalent SQL (DuckDB) of the match and player records.
 def _pct(k: str, n: str) -> str:
     return f"round({k}::DOUBLE / {n} * 100 * 100) / 100"
 

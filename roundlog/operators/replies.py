@@ -64,7 +64,7 @@ def reply_default_rates(replies: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the reply decoding and audits.
+# Equivalent SQL (DuckDB) of the reply decoding and audits.
 _DECODED = """decoded AS (
     SELECT *, COALESCE(m, 'C') AS move, m IS NULL AS defaulted FROM (
         SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.response') = 'VARCHAR'

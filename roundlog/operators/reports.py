@@ -289,7 +289,7 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------------ equivalent SQL
 # DuckDB statements of the reports over views named after the input tables.
 # r2(x) is round(x * 100) / 100 on doubles, pct(c) is r2(avg(c ? 1 : 0) * 100).
 

@@ -166,7 +166,7 @@ def seats(rounds: DataFrame, keep=("run_id", "match_id", "round_no"), with_payof
     )
 
 
-# Reference SQL (DuckDB) of the bronze and silver layers and of the seat rows.
+# Equivalent SQL (DuckDB) of the bronze and silver layers and of the seat rows.
 
 BRONZE_CTE = _CLEAN + """,
 ai AS (

@@ -122,7 +122,7 @@ def payoff_grid(head_to_head: DataFrame) -> DataFrame:
     ).orderBy("player")
 
 
-# Reference SQL (DuckDB) of the dashboard tables, each from its gold report's SQL.
+# Equivalent SQL (DuckDB) of the dashboard tables, each from its gold report's SQL.
 
 
 def _from(report_sql: str, name: str) -> str:

@@ -187,7 +187,7 @@ def dashboard_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
     return storage.row_counts(spark, {name: lake.dashboard(name) for name in DASHBOARD_TABLES})
 
 
-# Reference SQL (DuckDB) of the refresh reports: the size of each table written.
+# Equivalent SQL (DuckDB) of the refresh reports: the size of each table written.
 def _count(name: str, sql: str, layer: str | None = None) -> str:
     head = f"'{layer}' AS layer, " if layer else ""
     return f"SELECT {head}'{name}' AS table_name, COUNT(*)::BIGINT AS n_rows FROM ({sql})"

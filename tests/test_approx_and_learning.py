@@ -1,4 +1,4 @@
-"""Queries without a reference statement, checked by brute force or held-out accuracy."""
+"""Queries without an equivalent SQL statement, checked by brute force or held-out accuracy."""
 
 import json
 import math
@@ -11,7 +11,7 @@ from roundlog.operators import learning
 from roundlog.plans import jobs
 from roundlog.plans.layers import RoundLog
 from tests.conftest import data_dir
-from tests.reference import duck
+from tests.sql_check import duck
 
 SMALL = data_dir("sf0.001")
 
