@@ -1,4 +1,4 @@
-"""Comparison of a query with its reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparison of a query with its equivalent SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
