@@ -75,13 +75,17 @@ EXPLOIT_LOW = 1.0
 OUTCOME_CLASSES = ["cooperative", "mutual_defection", "exploitation", "reverse_exploitation", "mixed"]
 
 
-def outcome(a, b) -> Column:
+def outcome(
+    a, b, cooperative_min: float = COOPERATIVE_MIN, mutual_defection_max: float = MUTUAL_DEFECTION_MAX,
+    exploit_high: float = EXPLOIT_HIGH, exploit_low: float = EXPLOIT_LOW,
+) -> Column:
+    """The outcome class of rounded mean payoffs a (seat 1) and b (seat 2)."""
     a, b = col(a), col(b)
     return (
-        F.when((a >= COOPERATIVE_MIN) & (b >= COOPERATIVE_MIN), F.lit("cooperative"))
-        .when((a <= MUTUAL_DEFECTION_MAX) & (b <= MUTUAL_DEFECTION_MAX), F.lit("mutual_defection"))
-        .when((a >= EXPLOIT_HIGH) & (b <= EXPLOIT_LOW), F.lit("exploitation"))
-        .when((a <= EXPLOIT_LOW) & (b >= EXPLOIT_HIGH), F.lit("reverse_exploitation"))
+        F.when((a >= cooperative_min) & (b >= cooperative_min), F.lit("cooperative"))
+        .when((a <= mutual_defection_max) & (b <= mutual_defection_max), F.lit("mutual_defection"))
+        .when((a >= exploit_high) & (b <= exploit_low), F.lit("exploitation"))
+        .when((a <= exploit_low) & (b >= exploit_high), F.lit("reverse_exploitation"))
         .otherwise(F.lit("mixed"))
     )
 

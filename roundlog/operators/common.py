@@ -4,24 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest lookup side that is broadcast to every task. The lookups that use it
 # are narrow (a name, a run id and a few flags), so this stays well below the
 # memory of one executor; a larger side falls back to a shuffle join.
 MAX_BROADCAST_ROWS = 200_000
+# Bound on the text a broadcast side may carry, for lookups with long strings
+# (player profiles run to several KB each).
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (and, if given, ``max_bytes`` of text).
 
-    The size is checked with a bounded count (it stops after ``max_rows + 1``
-    rows), so a side that grows with the data is never shipped whole to every
-    task: past the bound it is joined by a shuffle instead, which adaptive
-    execution may still turn into a broadcast if it proves small at run time.
+    Only the first ``max_rows + 1`` rows are ever read, so checking a side that
+    turns out to be large costs no more than reading that many rows.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, counted without reading past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    head = df.limit(max_rows + 1)
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if max_bytes is None or not texts:
+        return head.count() <= max_rows
+    size = F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(0)).cast("long"))
+    n, nbytes = head.agg(F.count(F.lit(1)), size).first()
+    return n <= max_rows and (nbytes or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven below the bounds.
+
+    The size is checked with a bounded count, so a side that grows with the
+    data is never shipped whole to every task: past the bound it is joined by
+    a shuffle instead, which adaptive execution may still turn into a
+    broadcast if it proves small at run time.
+    """
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df

@@ -9,7 +9,7 @@ from roundlog.functions.rules import seat_window
 from roundlog.functions.text import history_text as history_lines
 from roundlog.functions.text import prompt_text, request_json
 from roundlog.operators import scoring as _scoring
-from roundlog.operators.common import bounded_broadcast
+from roundlog.operators.common import MAX_BROADCAST_BYTES, bounded_broadcast
 from roundlog.operators.rules import DECISION_KEY, decisions
 from roundlog.schema import MATCH_KEY
 
@@ -61,7 +61,8 @@ def history_text(bronze: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
 def decision_prompts(texts: DataFrame, players: DataFrame, runs: DataFrame) -> DataFrame:
     """Prompt text and request body for each model-driven decision."""
     profiles = bounded_broadcast(
-        players.where(F.col("profile").isNotNull()).select("player", "profile").dropDuplicates(["player"])
+        players.where(F.col("profile").isNotNull()).select("player", "profile").dropDuplicates(["player"]),
+        max_bytes=MAX_BROADCAST_BYTES,
     )
     models = bounded_broadcast(runs.select("run_id", "model_name").dropDuplicates(["run_id"]))
     rows = texts.join(profiles, "player", "left").join(models, "run_id", "left")

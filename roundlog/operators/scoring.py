@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roundlog.functions.columns import match_label
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
-from roundlog.operators.common import MAX_BROADCAST_ROWS, bounded_broadcast
+from roundlog.operators.common import bounded_broadcast, is_small
 from roundlog.schema import BRONZE, MATCH_KEY, SILVER_FLAGS
 
 
@@ -24,6 +24,27 @@ def running(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def stamp_run(df: DataFrame, run_id: str, run_ts) -> DataFrame:
+    """Put one run id and start time on every row of a run's log.
+
+    For logs written without them. The values come from the caller, so every
+    row of the run gets the same ones; a ``run_id`` the log already carries is
+    kept.
+    """
+    cols = {"run_ts": F.lit(run_ts).cast("timestamp_ntz")}
+    if "run_id" not in df.columns:
+        cols["run_id"] = F.lit(run_id)
+    return df.withColumns(cols)
+
+
+def combine_runs(*frames: DataFrame) -> DataFrame:
+    """Bag union of run tables with the same columns; duplicates stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def score_moves(rounds: DataFrame, payoffs: DataFrame) -> DataFrame:
     """Add payoff_1 and payoff_2 by looking the move pair up in the payoff matrix.
 
@@ -87,10 +108,7 @@ def attach_context(clean: DataFrame, runs: DataFrame, run_roster: DataFrame) ->
     """
     starts = run_starts(runs)
     ai = ai_players(runs, run_roster).withColumn("_ai", F.lit(True))
-    small = (
-        starts.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-        and ai.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    )
+    small = is_small(starts) and is_small(ai)
 
     def enrich(df: DataFrame, hint) -> DataFrame:
         a1 = hint(ai.select("run_id", F.col("player").alias("player_1"), F.col("_ai").alias("_ai_1")))

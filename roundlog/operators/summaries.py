@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roundlog.functions.columns import display_name, r2, ratio
 from roundlog.operators import reports as _reports
+from roundlog.operators import scoring as _scoring
 
 # Share-of-points and marker weights of the charts.
 WEIGHT_DIVISOR = 50.0
@@ -147,3 +148,18 @@ COOP_VS_PAYOFF_SQL = _from(_reports.COOPERATION_RATES_SQL, "cr") + """SELECT pla
 REACTION_PROFILE_SQL = _from(_reports.REACTION_RATES_SQL, "rr") + """SELECT player, 'forgive' AS indicator, forgive_pct AS value FROM rr
 UNION ALL SELECT player, 'repeat_defect', repeat_defect_pct FROM rr
 UNION ALL SELECT player, 'retaliate', retaliate_pct FROM rr"""
+
+LAYER_PREVIEW_SQL = "WITH " + _scoring.BRONZE_CTE + "\nSELECT * FROM bronze ORDER BY run_id, match_id, player_1, round_no LIMIT 5"
+
+OVERVIEW_SQL = (
+    _from(_reports.LEADERBOARD_SQL, "lb")
+    + ", "
+    + f"mr AS ({_reports.MATCH_RESULTS_SQL})"
+    + """
+SELECT (SELECT array_to_string(list_transform(string_split(lower(replace(player, '_', ' ')), ' '),
+                                              lambda w: upper(w[1:1]) || w[2:]), ' ')
+        FROM lb WHERE rank = 1) AS top_player,
+       (SELECT COUNT(*) FROM lb)::BIGINT AS n_players,
+       (SELECT COUNT(*) FROM mr)::BIGINT AS n_matches,
+       (SELECT COALESCE(SUM(n_rounds), 0) FROM lb)::BIGINT AS player_rounds"""
+)

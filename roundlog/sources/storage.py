@@ -93,3 +93,10 @@ def row_counts(spark: SparkSession, tables: dict[str, str], key: str = "table_na
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stored_layer_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Files and rows of a stored layer, counted from the files' own metadata column."""
+    return spark.read.parquet(path).agg(
+        F.count_distinct(F.col("_metadata.file_path")).alias("n_files"), F.count(F.lit(1)).alias("n_rows")
+    )

@@ -112,3 +112,36 @@ def test_replies_decode_like_the_players(spark, tmp_path):
         "r-0000005": ("C", True), "r-0000006": ("C", True), "r-0000007": ("C", True), "r-0000008": ("C", True),
         "r-0000009": ("C", True), "r-0000010": ("C", True), "r-0000011": ("D", False),
     }
+
+
+def test_outcome_class_boundaries(spark):
+    from roundlog.functions.columns import outcome, r2
+
+    pairs = [(2.5, 2.5), (1.5, 1.5), (3.0, 1.0), (1.0, 3.0), (2.49, 2.5), (None, 3.0)]
+    df = spark.createDataFrame(pairs, "a double, b double")
+    got = [r[0] for r in df.select(outcome("a", "b")).collect()]
+    assert got == ["cooperative", "mutual_defection", "exploitation", "reverse_exploitation", "mixed", "mixed"]
+    raw = spark.createDataFrame([(2.496, 2.5)], "a double, b double")
+    assert raw.select(outcome(r2("a"), r2("b"))).first()[0] == "cooperative"
+
+
+def test_rounding_of_a_half_cent(spark):
+    from roundlog.functions.columns import r2, ratio
+
+    df = spark.createDataFrame([(201, 200)], "k long, n long")
+    assert df.select(r2(ratio("k", "n"))).first()[0] == 1.0
+
+
+def test_stored_layer_counts_and_bag_union(spark, folder, tmp_path):
+    from roundlog.operators.scoring import combine_runs, stamp_run
+    from roundlog.sources.storage import stored_layer_stats, write_runs
+
+    bronze = jobs.bronze_ingest(spark, folder)
+    both = combine_runs(bronze, bronze.withColumn("run_id", F.lit("run_b")))
+    assert both.count() == 12
+    path = str(tmp_path / "layer")
+    write_runs(both, path)
+    stats = stored_layer_stats(spark, path).first()
+    assert stats["n_rows"] == 12 and stats["n_files"] >= 2
+    stamped = stamp_run(bronze.drop("run_id", "run_ts"), "run_z", "2024-01-01 00:00:00")
+    assert {(r["run_id"], str(r["run_ts"])) for r in stamped.collect()} == {("run_z", "2024-01-01 00:00:00")}
