@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roundlog.functions.columns import count_if, match_label
 from roundlog.operators import roster as _roster
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
-from roundlog.operators.cleaning import RAW_COLUMNS, preference
+from roundlog.operators.cleaning import RAW_COLUMNS, micros, preference
 from roundlog.schema import MATCH_KEY, ROUND_KEY
 
 
@@ -95,25 +95,21 @@ def match_label_collisions(raw: DataFrame) -> DataFrame:
 def late_rows(raw: DataFrame) -> DataFrame:
     """Per file, rows logged after a higher round of the same match and file, and the worst lag.
 
-    For each row, the smallest logged_at among strictly higher rounds of its
-    match in the file comes from a running minimum over rounds in descending
-    order (a range frame on -round_no), evaluated incrementally per match.
+    Copies of a row are first merged with their count (inside each scan task),
+    so a row logged many times does not swell one window partition. For each
+    distinct (round, logged_at), the smallest logged_at among strictly higher
+    rounds of its match in the file comes from a running minimum over rounds
+    in descending order (a range frame on -round_no).
     """
     key = ["src_file", *MATCH_KEY]
-    w = (
-        Window.partitionBy(*key)
-        .orderBy(-F.col("round_no"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    later_min = F.min("logged_at").over(w)
-    rows = raw.select("src_file", "run_id", "player_1", "player_2", "round_no", "logged_at").withColumn(
-        "_later_min", later_min
-    )
+    distinct_rows = raw.groupBy(*key, "round_no", "logged_at").agg(F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy(*key).orderBy(-F.col("round_no")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = distinct_rows.withColumn("_later_min", F.min("logged_at").over(w))
     late = F.col("_later_min") < F.col("logged_at")
-    lag_s = F.timestamp_diff("MICROSECOND", F.col("_later_min"), F.col("logged_at")) / 1e6
+    lag_s = (micros("logged_at") - micros("_later_min")) / 1e6
     return rows.groupBy("src_file", "run_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        count_if(late).alias("n_late"),
+        F.sum("_copies").cast("long").alias("n_rows"),
+        F.sum(F.when(late, F.col("_copies")).otherwise(F.lit(0))).cast("long").alias("n_late"),
         F.max(F.when(late, lag_s)).cast("double").alias("max_lag_s"),
     )
 

@@ -105,21 +105,21 @@ def resolve(valid: DataFrame, keep_source: bool = True, by_range: bool = False)
     fixed-width. Two versions equal in preference but not in file keep the
     greater file name.
 
-    The rows are first hash-partitioned by match, which also satisfies the
-    grouping by round key, so the per-match windows and aggregates that follow
-    reuse this single shuffle of the log. A match is bounded by its planned
-    rounds, so no partition is dominated by one key even when one run or one
-    player holds a large share of the log. ``by_range`` range-partitions by
-    match instead (Spark samples the keys first): a task then holds a
-    contiguous slice of runs, so a layer written partitioned by run gets few
-    files per run while a large run still spreads over several tasks.
+    Copies are merged by a partial aggregation inside each scan task before
+    the shuffle, so even a round logged millions of times costs one row per
+    task in the exchange; the per-match windows that follow shuffle only the
+    deduplicated rows. ``by_range`` then range-partitions the result by match
+    (Spark samples the keys): a task holds a contiguous slice of runs, so a
+    layer written partitioned by run gets few files per run while a large run
+    still spreads over several tasks.
     """
     pref = preference()
     aggs = [F.max(pref).alias("_pref"), F.max_by("logged_at", pref).alias("logged_at")]
     if keep_source:
         aggs.append(F.max_by("src_file", F.struct(pref, F.col("src_file"))).alias("src_file"))
-    spread = valid.repartitionByRange(*MATCH_KEY) if by_range else valid.repartition(*MATCH_KEY)
-    best = spread.groupBy(*ROUND_KEY).agg(*aggs)
+    best = valid.groupBy(*ROUND_KEY).agg(*aggs)
+    if by_range:
+        best = best.repartitionByRange(*MATCH_KEY)
     bit = lambda b: F.when((F.col("_pref").bitwiseAND(F.lit(b)) != 0), F.lit("C")).otherwise(F.lit("D"))
     return best.select(
         *ROUND_KEY,

@@ -112,7 +112,7 @@ def upsert_runs(spark: SparkSession, delivery: DataFrame, data_dir: str, lake_di
             delivery.select("run_id").distinct(), "run_id", "left_semi"
         )
         merged = prior.unionByName(delivery)
-    merged = merged.distinct().checkpoint()
+    merged = merged.distinct().repartitionByRange(*S.MATCH_KEY).checkpoint()
     storage.write_runs(merged, lake.landing)
     write_bronze_runs(storage.read_runs(spark, lake.landing, S.GAME_ROUNDS).join(
         merged.select("run_id").distinct(), "run_id", "left_semi"), tables, lake)

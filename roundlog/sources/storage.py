@@ -46,8 +46,15 @@ def layer_path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def write_runs(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by run_id, replacing only the runs present in ``df``."""
+def write_runs(df: DataFrame, path: str, one_file_per_run: bool = False) -> None:
+    """Write rows partitioned by run_id, replacing only the runs present in ``df``.
+
+    ``one_file_per_run`` first gathers each run's rows into one task; use it
+    for aggregated tables with a few rows per run, never for round-level rows,
+    where one run may be large.
+    """
+    if one_file_per_run:
+        df = df.repartition("run_id")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
