@@ -15,12 +15,14 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int | None = None) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (and, if given, ``max_bytes`` of text).
 
-    Only the first ``max_rows + 1`` rows are ever read, so checking a side that
-    turns out to be large costs no more than reading that many rows.
+    ``max_rows`` defaults to ``MAX_BROADCAST_ROWS``. Only the first
+    ``max_rows + 1`` rows are ever read, so checking a side that turns out to
+    be large costs no more than reading that many rows.
     """
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     head = df.limit(max_rows + 1)
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if max_bytes is None or not texts:
@@ -30,7 +32,7 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int |
     return n <= max_rows and (nbytes or 0) <= max_bytes
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is proven below the bounds.
 
     The size is checked with a bounded count, so a side that grows with the
