@@ -113,11 +113,12 @@ def resolve(valid: DataFrame, keep_source: bool = True, by_range: bool = False)
     layer written partitioned by run gets few files per run while a large run
     still spreads over several tasks.
     """
-    pref = preference()
+    cols = [*ROUND_KEY, "logged_at", preference().alias("_p")] + (["src_file"] if keep_source else [])
+    pref = F.col("_p")
     aggs = [F.max(pref).alias("_pref"), F.max_by("logged_at", pref).alias("logged_at")]
     if keep_source:
         aggs.append(F.max_by("src_file", F.struct(pref, F.col("src_file"))).alias("src_file"))
-    best = valid.groupBy(*ROUND_KEY).agg(*aggs)
+    best = valid.select(*cols).groupBy(*ROUND_KEY).agg(*aggs)
     if by_range:
         best = best.repartitionByRange(*MATCH_KEY)
     bit = lambda b: F.when((F.col("_pref").bitwiseAND(F.lit(b)) != 0), F.lit("C")).otherwise(F.lit("D"))
