@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundlog.functions.columns import count_if, pct, pct_of, r2, ratio
+from roundlog.functions.columns import count_if, pct_of, r2, ratio
 from roundlog.operators import reports as _reports
 from roundlog.operators import scoring as _scoring
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
-from roundlog.functions.columns import count_if, match_label, outcome, pct, r2, ratio, winner
+from roundlog.functions.columns import match_label, outcome, pct, r2, ratio, winner
 from roundlog.operators.scoring import match_window, seats, silver_flags
 
 def _is(c: str, v: str):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roundlog import schema as S
 from roundlog.operators import (
-    approx, audits, cleaning, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
+    approx, audits, history, learning, matches, replies, reports, roster, rules, summaries,
 )
 from roundlog.plans import refresh
 from roundlog.plans.layers import RoundLog

@@ -4,8 +4,6 @@ import json
 import math
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from roundlog.operators import learning
 from roundlog.plans import jobs

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from roundlog.operators import common
 from roundlog.plans import jobs, refresh
 from roundlog.streaming import rounds
-from tests.builders import T0, PAYOFF_ROWS, round_rows, rows, write_folder
+from tests.builders import PAYOFF_ROWS, round_rows, write_folder
 from tests.conftest import data_dir
 
 
