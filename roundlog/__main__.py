@@ -14,9 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from roundlog.plans import jobs, refresh
+from roundlog.session import build_session
 
 
 def job_names() -> list[str]:
@@ -43,7 +42,7 @@ def main(argv=None) -> None:
     if args.cmd == "list":
         print("\n".join(job_names()))
         return
-    spark = SparkSession.builder.appName("roundlog").getOrCreate()
+    spark = build_session("roundlog")
     if args.cmd == "refresh":
         refresh.tournament_refresh(spark, args.input, args.lake).show(truncate=False)
         return

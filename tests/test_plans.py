@@ -49,3 +49,20 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_session_defaults_fill_only_unset_settings(spark):
+    from roundlog.session import SCALE_DEFAULTS, build_session
+
+    s = build_session("roundlog-tests", **{"spark.sql.shuffle.partitions": "8"})
+    assert s.conf.get("spark.sql.parquet.compression.codec") == SCALE_DEFAULTS["spark.sql.parquet.compression.codec"]
+    assert s.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from roundlog.__main__ import job_names, main
+
+    names = job_names()
+    assert "leaderboard" in names and "tournament_refresh" in names
+    main(["run", "top_players", "--input", data_dir("sf0.001"), "--show", "1"])
+    assert "rank" in capsys.readouterr().out
