@@ -84,13 +84,15 @@ def preference() -> Column:
     """A long that orders the valid versions of one round key; the greatest is kept.
 
     A ``_resume`` row beats any other, then the latest ``logged_at``, then the
-    smaller move_1 and move_2 ('C' before 'D'). Packing the order into one
+    smaller move_1 and move_2 ('C' before 'D'); a missing logged_at ranks
+    below every time. Packing the order into one
     long (resume flag, microseconds, two move bits) keeps the deduplication a
     hash aggregation instead of a sort.
     """
+    earliest = F.lit(-(1 << 58))
     return (
-        F.col("src_file").endswith(RESUME_SUFFIX).cast("long") * (1 << 61)
-        + micros("logged_at") * 4
+        F.coalesce(F.col("src_file").endswith(RESUME_SUFFIX), F.lit(False)).cast("long") * (1 << 61)
+        + F.coalesce(micros("logged_at"), earliest) * 4
         + (F.col("move_1") == "C").cast("long") * 2
         + (F.col("move_2") == "C").cast("long")
     )

@@ -76,3 +76,4 @@ HOURLY = _struct(("run_id", S), ("window_start", TS), ("n_rounds", L), ("n_c_mov
 RUN_PROGRESS = _struct(
     ("run_id", S), ("n_rounds", L), ("n_matches", L), ("first_logged_at", TS), ("last_logged_at", TS),
 )
+LIVE_RUN_PROGRESS = T.StructType(RUN_PROGRESS.fields + [T.StructField("n_quarantined", L, True)])
