@@ -390,8 +390,7 @@ def tournament_refresh(spark, data_dir):
 
 
 def dashboard_refresh(spark, data_dir):
-    """Derive the dashboard tables from stored gold, refreshing gold first when it is missing."""
+    """Refresh the layers of the input folder, then derive the dashboard tables from stored gold."""
     lake = _lake(spark, data_dir)
-    if not storage.exists(spark, refresh.Lake(lake).gold("head_to_head")):
-        refresh.tournament_refresh(spark, data_dir, lake)
+    refresh.tournament_refresh(spark, data_dir, lake).collect()
     return refresh.dashboard_refresh(spark, lake)
