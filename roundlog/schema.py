@@ -77,3 +77,5 @@ RUN_PROGRESS = _struct(
     ("run_id", S), ("n_rounds", L), ("n_matches", L), ("first_logged_at", TS), ("last_logged_at", TS),
 )
 LIVE_RUN_PROGRESS = T.StructType(RUN_PROGRESS.fields + [T.StructField("n_quarantined", L, True)])
+LIVE_LEADERBOARD = _struct(("rank", L), ("player", S), ("total_score", L), ("n_rounds", L), ("mean_payoff", D))
+HOURLY_COOPERATION = _struct(("window_start", TS), ("n_rounds", L), ("coop_pct", D), ("mutual_coop_pct", D))

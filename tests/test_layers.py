@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from roundlog.operators import common
 from roundlog.plans import jobs, refresh
 from roundlog.streaming import rounds
-from tests.builders import PAYOFF_ROWS, round_rows, write_folder
+from tests.builders import PAYOFF_ROWS, T0, round_rows, write_folder
 from tests.conftest import data_dir
 
 
@@ -66,3 +66,18 @@ def test_stream_restart_keeps_the_batch_result(spark, tmp_path):
     assert got == want and len(got) == 8
     board = sorted(map(tuple, rounds.live_leaderboard(spark, lake).collect()))
     assert board == sorted(map(tuple, jobs.leaderboard(spark, folder).collect()))
+
+
+def test_stream_of_only_invalid_rows_has_empty_live_tables(spark, tmp_path):
+    # made-up invalid rows for the test: a lower-case move and an unknown player
+    bad = [("r5", "a", "b", 1, "c", "C", T0, "bronze/tournament_r5.parquet"),
+           ("r5", "a", "zed", 1, "C", "C", T0, "bronze/tournament_r5.parquet")]
+    folder = write_folder(spark, str(tmp_path / "data"), bad, ["a", "b"])
+    source, lake = str(tmp_path / "arrivals"), str(tmp_path / "stream")
+    schema = "run_id string, player_1 string, player_2 string, round_no bigint, move_1 string, move_2 string, logged_at timestamp_ntz, src_file string"
+    spark.createDataFrame(bad, schema).coalesce(1).write.mode("append").parquet(source)
+    rounds.ingest_stream(spark, source, folder, lake)
+    assert rounds.live_leaderboard(spark, lake).count() == 0
+    assert rounds.live_match_scores(spark, lake).count() == 0
+    assert rounds.stream_bronze(spark, lake).count() == 0
+    assert rounds.hourly_cooperation(spark, lake).count() == 0
