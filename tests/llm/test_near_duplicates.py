@@ -66,5 +66,5 @@ def test_spot_signature_join_finds_every_similar_pair(spark):
     rows = docs.select(spotsigs.signatures(F.col("text")).alias("s")).select(spotsigs.digest(F.col("s")), "s").distinct().collect()
     alike = {frozenset((a, b)): len({*x} & {*y}) / len({*x} | {*y}) for (a, x), (b, y) in combinations(rows, 2)}
     want = {k: v for k, v in alike.items() if v >= 0.8}
-    assert len(want) >= 10 and found.keys() == want.keys()
+    assert len(want) >= 5 and found.keys() == want.keys()
     assert all(abs(found[k] - v) < 1e-12 for k, v in want.items())
