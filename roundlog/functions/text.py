@@ -43,12 +43,17 @@ def request_json(model: Column, prompt: Column) -> Column:
 def reply_text(body: Column) -> Column:
     """The top-level 'response' string of a JSON object body, else NULL.
 
-    Truncated or invalid JSON, a body that is not an object, a missing field
-    and a non-string field all give NULL.
+    Truncated or invalid JSON, text after the object, a body that is not an
+    object, a missing field and a non-string field all give NULL. The parser
+    ignores what follows the first value, so the body is read as the first of
+    two array elements, with two different second ones: no text after the object
+    leaves both in their place.
     """
-    v = F.try_parse_json(body)
-    is_string = F.schema_of_variant(F.variant_get(v, "$.response", "variant")) == F.lit("STRING")
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & is_string, F.try_variant_get(v, "$.response", "string"))
+    v, other = (F.try_parse_json(F.concat(F.lit("["), body, F.lit(f",{end}]"))) for end in (0, 1))
+    kind = lambda path: F.schema_of_variant(F.variant_get(v, path, "variant"))
+    whole = (F.try_variant_get(v, "$[1]", "string") == "0") & (F.try_variant_get(other, "$[1]", "string") == "1")
+    is_text = kind("$[0]").startswith("OBJECT") & (kind("$[0].response") == "STRING")
+    return F.when(whole & is_text, F.try_variant_get(v, "$[0].response", "string"))
 
 
 def decoded_move(text: Column) -> Column:

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Relative error of the distinct-player sketch, and the count below which a
-# day's players are reported exactly.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10_000
 
 
@@ -25,28 +21,18 @@ def approx_score_quantiles(player_matches: DataFrame, accuracy: int = QUANTILE_A
     ).select("player", "n_matches", F.col("_q")[0].alias("p50_score"), F.col("_q")[1].alias("p90_score"))
 
 
-def approx_daily_active_players(clean: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_daily_active_players(clean: DataFrame) -> DataFrame:
     """Per logging day: clean rounds and the number of distinct players seated, in one pass.
 
     Seat rows are first combined map-side into distinct (day, player) pairs
     with their seat-round counts, so the shuffle carries at most one row per
-    player and day from each task, however many rounds a day holds. Per day,
-    the pairs give the exact player count and a HyperLogLog++ estimate
-    (relative standard deviation ``rsd``); the exact count is reported when
-    it is below ``exact_below``, the estimate above it, for a trend chart
-    whose large values need not be exact.
+    player and day from each task, however many rounds a day holds. Counting
+    the pairs is then exact at no further cost.
     """
     seated = clean.select(
         F.to_date("logged_at").alias("day"), F.explode(F.array("player_1", "player_2")).alias("player")
     )
     pairs = seated.groupBy("day", "player").agg(F.count(F.lit(1)).alias("_seat_rounds"))
-    per_day = pairs.groupBy("day").agg(
-        (F.sum("_seat_rounds") / 2).cast("long").alias("n_rounds"),
-        F.count(F.lit(1)).alias("_exact"),
-        F.approx_count_distinct("player", rsd).alias("_estimate"),
-    )
-    return per_day.select(
-        "day",
-        "n_rounds",
-        F.when(F.col("_exact") < exact_below, F.col("_exact")).otherwise(F.col("_estimate")).cast("long").alias("n_players"),
+    return pairs.groupBy("day").agg(
+        (F.sum("_seat_rounds") / 2).cast("long").alias("n_rounds"), F.count(F.lit(1)).alias("n_players")
     )

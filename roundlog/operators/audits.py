@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roundlog.functions.columns import count_if, match_label
 from roundlog.operators import roster as _roster
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
-from roundlog.operators.cleaning import RAW_COLUMNS, micros, preference
+from roundlog.operators.cleaning import RAW_COLUMNS, micros, preference, preferred_moves
 from roundlog.schema import MATCH_KEY, ROUND_KEY
 
 
@@ -37,16 +37,22 @@ def round_gaps(clean: DataFrame) -> DataFrame:
     )
 
 
-def key_conflicts(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Round keys logged more than once: copies, distinct versions, files and the kept version."""
-    counts = raw.groupBy(*ROUND_KEY).agg(
+def key_conflicts(flagged: DataFrame) -> DataFrame:
+    """Round keys logged more than once: copies, distinct versions, files and the kept version.
+
+    One aggregation over the flagged log; a key's versions and files are few,
+    however often it was logged.
+    """
+    best = F.max(F.when(F.col("reason").isNull(), preference()))
+    keys = flagged.groupBy(*ROUND_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("move_1", "move_2")).alias("n_versions"),
-        F.count_distinct("src_file").alias("n_files"),
+        F.size(F.collect_set(F.struct("move_1", "move_2"))).cast("long").alias("n_versions"),
+        F.size(F.collect_set("src_file")).cast("long").alias("n_files"),
+        best.alias("_best"),
     ).where(F.col("n_rows") >= 2)
-    kept = clean.select(*ROUND_KEY, F.col("move_1").alias("kept_move_1"), F.col("move_2").alias("kept_move_2"))
-    return counts.join(kept, ROUND_KEY, "left").select(
-        *ROUND_KEY, "n_rows", "n_versions", "n_files", "kept_move_1", "kept_move_2"
+    move_1, move_2 = preferred_moves(F.col("_best"))
+    return keys.select(
+        *ROUND_KEY, "n_rows", "n_versions", "n_files", move_1.alias("kept_move_1"), move_2.alias("kept_move_2")
     )
 
 
@@ -174,14 +180,15 @@ def resume_points(clean: DataFrame, pairs: DataFrame) -> DataFrame:
 def run_completeness(raw: DataFrame, clean: DataFrame, runs: DataFrame, pairs: DataFrame, planned: DataFrame) -> DataFrame:
     """Per run: planned against logged rounds, missing slots, extra rounds and a status."""
     run_ids = runs.select("run_id").unionByName(raw.select("run_id")).distinct()
-    logged = clean.groupBy("run_id").agg(F.count(F.lit(1)).alias("logged"))
-    filled = _in_plan(clean, pairs).groupBy("run_id").agg(F.count(F.lit(1)).alias("_filled"))
+    slots = clean.select(*MATCH_KEY, "round_no").join(pairs.select(*MATCH_KEY, "planned_rounds"), MATCH_KEY, "left")
+    logged = slots.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("logged"), count_if(F.col("round_no").between(1, F.col("planned_rounds"))).alias("_filled")
+    )
     known = runs.select("run_id", F.lit(True).alias("_known")).dropDuplicates(["run_id"])
     out = (
         run_ids.join(known, "run_id", "left")
         .join(planned.select("run_id", F.col("planned_rounds").alias("planned")), "run_id", "left")
         .join(logged, "run_id", "left")
-        .join(filled, "run_id", "left")
     )
     lg = F.coalesce(F.col("logged"), F.lit(0)).cast("long")
     fl = F.coalesce(F.col("_filled"), F.lit(0)).cast("long")

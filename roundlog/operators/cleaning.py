@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundlog.operators.common import bounded_broadcast
-from roundlog.schema import GAME_ROUNDS, MATCH_KEY, ROUND_KEY
+from roundlog.schema import GAME_ROUNDS, ROUND_KEY
 
 MOVES = ["C", "D"]
 RESUME_SUFFIX = "_resume.parquet"
@@ -23,8 +22,8 @@ RAW_COLUMNS = GAME_ROUNDS.fieldNames()
 
 
 def _known_names(players: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The register's names as two lookup sides, one per seat, sized once."""
-    names = bounded_broadcast(players.select("player").where(F.col("player").isNotNull()).dropDuplicates())
+    """The register's names as two lookup sides, one per seat."""
+    names = players.select("player").where(F.col("player").isNotNull()).dropDuplicates()
     return names.select(F.col("player").alias("_known_1")), names.select(F.col("player").alias("_known_2"))
 
 
@@ -42,8 +41,8 @@ def reason_column(known_1: Column, known_2: Column) -> Column:
 def flag_rounds(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Every raw row with ``reason``: the first failed check, NULL for a valid row.
 
-    Name checks are exact (case and spaces count) and use the register as a
-    size-checked broadcast lookup, so the log itself is not shuffled here.
+    Name checks are exact (case and spaces count). Spark broadcasts the register
+    while it is small, so the log itself is not shuffled here.
     """
     k1, k2 = _known_names(players)
     return (
@@ -98,7 +97,12 @@ def preference() -> Column:
     )
 
 
-def resolve(valid: DataFrame, keep_source: bool = True, by_range: bool = False) -> DataFrame:
+def preferred_moves(pref: Column) -> tuple[Column, Column]:
+    """move_1 and move_2 of the version that ``preference`` made ``pref`` from; NULL for NULL."""
+    return tuple(F.when(pref.bitwiseAND(F.lit(b)) != 0, "C").when(pref.isNotNull(), "D") for b in (2, 1))
+
+
+def resolve(valid: DataFrame, keep_source: bool = True) -> DataFrame:
     """One row per round key: the preferred valid version, exact copies merged.
 
     The kept moves are read back from the two low bits of the preference and
@@ -110,10 +114,7 @@ def resolve(valid: DataFrame, keep_source: bool = True, by_range: bool = False)
     Copies are merged by a partial aggregation inside each scan task before
     the shuffle, so even a round logged millions of times costs one row per
     task in the exchange; the per-match windows that follow shuffle only the
-    deduplicated rows. ``by_range`` then range-partitions the result by match
-    (Spark samples the keys): a task holds a contiguous slice of runs, so a
-    layer written partitioned by run gets few files per run while a large run
-    still spreads over several tasks.
+    deduplicated rows.
     """
     cols = [*ROUND_KEY, "logged_at", preference().alias("_p")] + (["src_file"] if keep_source else [])
     pref = F.col("_p")
@@ -121,13 +122,11 @@ def resolve(valid: DataFrame, keep_source: bool = True, by_range: bool = False)
     if keep_source:
         aggs.append(F.max_by("src_file", F.struct(pref, F.col("src_file"))).alias("src_file"))
     best = valid.select(*cols).groupBy(*ROUND_KEY).agg(*aggs)
-    if by_range:
-        best = best.repartitionByRange(*MATCH_KEY)
-    bit = lambda b: F.when((F.col("_pref").bitwiseAND(F.lit(b)) != 0), F.lit("C")).otherwise(F.lit("D"))
+    move_1, move_2 = preferred_moves(F.col("_pref"))
     return best.select(
         *ROUND_KEY,
-        bit(2).alias("move_1"),
-        bit(1).alias("move_2"),
+        move_1.alias("move_1"),
+        move_2.alias("move_2"),
         "logged_at",
         *(["src_file"] if keep_source else []),
     )

@@ -9,7 +9,6 @@ from roundlog.functions.rules import seat_window
 from roundlog.functions.text import history_text as history_lines
 from roundlog.functions.text import prompt_text, request_json
 from roundlog.operators import scoring as _scoring
-from roundlog.operators.common import MAX_BROADCAST_BYTES, bounded_broadcast
 from roundlog.operators.rules import DECISION_KEY, decisions
 from roundlog.schema import MATCH_KEY
 
@@ -47,10 +46,10 @@ def model_decisions(bronze: DataFrame) -> DataFrame:
 def history_text(bronze: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     """The history text of each model-driven decision, with the number of remembered rounds.
 
-    The history window runs over both seats (it needs the full match), and
-    only then are the model-driven seats kept.
+    A player's kind is the same in all rounds of a match, so other seats are
+    dropped before the history window.
     """
-    rows = with_history(model_decisions(bronze), depth).where(F.col("kind") == "ai")
+    rows = with_history(model_decisions(bronze).where(F.col("kind") == "ai"), depth)
     return rows.select(
         *DECISION_KEY, "player",
         F.size("history").cast("long").alias("n_items"),
@@ -60,11 +59,8 @@ def history_text(bronze: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
 
 def decision_prompts(texts: DataFrame, players: DataFrame, runs: DataFrame) -> DataFrame:
     """Prompt text and request body for each model-driven decision."""
-    profiles = bounded_broadcast(
-        players.where(F.col("profile").isNotNull()).select("player", "profile").dropDuplicates(["player"]),
-        max_bytes=MAX_BROADCAST_BYTES,
-    )
-    models = bounded_broadcast(runs.select("run_id", "model_name").dropDuplicates(["run_id"]))
+    profiles = players.where(F.col("profile").isNotNull()).select("player", "profile").dropDuplicates(["player"])
+    models = runs.select("run_id", "model_name").dropDuplicates(["run_id"])
     rows = texts.join(profiles, "player", "left").join(models, "run_id", "left")
     prompt = prompt_text(F.col("profile"), F.col("history_text"))
     return rows.select(

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from roundlog.functions.columns import count_if, pct
 from roundlog.functions.rules import seat_window
-from roundlog.operators.common import bounded_broadcast
 from roundlog.operators.rules import DECISION_KEY, decisions
 
 # Runs started before this instant train the next-move model; later runs are scored.
 DEFAULT_SPLIT = dt.datetime(2026, 10, 1)
 
-# Context levels of the next-move model, most specific first, with the
-# training rows a context needs before its majority move is trusted.
+# Context levels of the next-move model, from general to specific. Each level's
+# estimate counts as this many rows in the next one.
 CONTEXT_LEVELS = [
-    (("player", "prev_own", "prev_opp", "prev2_opp", "opp_defected"), 10),
-    (("player", "prev_own", "prev_opp"), 5),
-    (("prev_own", "prev_opp", "prev2_opp", "opp_defected"), 1),
+    ("prev_own", "prev_opp", "prev2_opp", "opp_defected"),
+    ("player", "prev_own", "prev_opp"),
+    ("player", "prev_own", "prev_opp", "prev2_opp", "opp_defected"),
 ]
+PRIOR_ROWS = 5.0
 
 
 def decision_features(clean: DataFrame) -> DataFrame:
@@ -43,11 +43,6 @@ def decision_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def _majority(n_c: Column, n: Column) -> Column:
-    """C or D when one holds the strict majority, NULL on a tie."""
-    return F.when(n_c * 2 > n, F.lit("C")).when(n_c * 2 < n, F.lit("D"))
-
-
 def split_runs(runs: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
     """(run_id, is_train): runs before ``split`` train, the rest are scored; unreadable starts are neither."""
     start = F.col("started_at").try_cast("timestamp_ntz")
@@ -57,28 +52,26 @@ def split_runs(runs: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame
 
 
 def next_move_model(clean: DataFrame, runs: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Predict each scored decision's move from majority moves of similar training contexts.
-
-    The model is a back-off table learned with plain aggregations: for each
-    context level (the player and what it had just seen, then a coarser
-    context, then all players) the training rows give a majority move. A
-    scored decision takes the most specific trusted majority, and the
-    opponent's previous move when none applies. Tables are small (a few dozen
-    rows per player) and are joined as size-checked broadcasts.
+    """Predict each scored decision's move from how often players cooperated in similar training contexts.
+
+    The chance of cooperation is first estimated for what any player had just
+    seen, then for the player itself, then for the player in the full context.
+    Each estimate blends the context's own rows with the one before, so a
+    context with few or no rows leaves it nearly as it was. An even chance
+    gives the opponent's previous move.
     """
-    feats = decision_features(clean).where(F.col("prev_own").isNotNull())
-    sides = bounded_broadcast(split_runs(runs, split))
-    feats = feats.join(sides, "run_id")
+    feats = decision_features(clean).where(F.col("prev_own").isNotNull()).join(split_runs(runs, split), "run_id")
     train = feats.where(F.col("is_train"))
-    scored = feats.where(~F.col("is_train"))
-    preds = []
-    for i, (keys, support) in enumerate(CONTEXT_LEVELS):
-        table = train.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), count_if(F.col("move") == "C").alias("_c")
-        ).where(F.col("_n") >= support).select(*keys, _majority(F.col("_c"), F.col("_n")).alias(f"_p{i}"))
-        scored = scored.join(bounded_broadcast(table), list(keys), "left")
-        preds.append(F.col(f"_p{i}"))
-    return scored.select(*DECISION_KEY, F.coalesce(*preds, F.col("prev_opp")).alias("predicted_move"))
+    scored = feats.where(~F.col("is_train")).withColumn("_likely", F.lit(0.5))
+    for keys in CONTEXT_LEVELS:
+        table = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), count_if(F.col("move") == "C").alias("_c"))
+        if "player" not in keys:
+            table = F.broadcast(table)  # moves and flags only: at most 24 rows
+        n, c = F.coalesce("_n", F.lit(0)), F.coalesce("_c", F.lit(0))
+        scored = scored.join(table, list(keys), "left").withColumn(
+            "_likely", (c + F.col("_likely") * PRIOR_ROWS) / (n + PRIOR_ROWS)).drop("_n", "_c")
+    predicted = F.when(F.col("_likely") > 0.5, "C").when(F.col("_likely") < 0.5, "D").otherwise(F.col("prev_opp"))
+    return scored.select(*DECISION_KEY, predicted.alias("predicted_move"))
 
 
 def prediction_accuracy(predictions: DataFrame, clean: DataFrame) -> DataFrame:

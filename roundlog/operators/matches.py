@@ -29,6 +29,27 @@ def first_defections(clean: DataFrame) -> DataFrame:
     return agg.select(*MATCH_KEY, "n_rounds", "first_defect_1", "first_defect_2", first.alias("first_defector"))
 
 
+def rematch_stability(by_run: DataFrame) -> DataFrame:
+    """For pairings met in two or more runs, in either seating, how much results and payoffs varied.
+
+    ``by_run`` has a row per match; player_a is the name that sorts first.
+    """
+    first = F.col("player_1") < F.col("player_2")
+    score = lambda a, b: F.when(first, F.col(a)).otherwise(F.col(b))
+    a, b = score("final_score_1", "final_score_2"), score("final_score_2", "final_score_1")
+    matches = by_run.select(
+        "run_id", F.least("player_1", "player_2").alias("player_a"), F.greatest("player_1", "player_2").alias("player_b"),
+        F.signum(a - b).alias("_result"), (a / F.col("n_rounds")).alias("_mean_a"), (b / F.col("n_rounds")).alias("_mean_b"),
+    )
+    won = lambda result: F.sum((F.col("_result") == result).cast("long"))
+    return matches.groupBy("player_a", "player_b").agg(
+        F.count_distinct("run_id").alias("n_runs"), F.count(F.lit(1)).alias("n_matches"),
+        won(1).alias("wins_a"), won(-1).alias("wins_b"), won(0).alias("draws"),
+        (F.min("_result") == F.max("_result")).alias("same_result"),
+        r2(F.stddev_samp("_mean_a")).alias("spread_a"), r2(F.stddev_samp("_mean_b")).alias("spread_b"),
+    ).where(F.col("n_runs") >= 2)
+
+
 def mutual_coop_streaks(clean: DataFrame) -> DataFrame:
     """Per match: the longest run of consecutive mutually cooperative rounds and where it starts.
 

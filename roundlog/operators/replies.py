@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from roundlog.functions.columns import count_if, pct_of
 from roundlog.functions.text import DEFAULT_MOVE, decoded_move, reply_text
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
+from roundlog.operators.cleaning import micros
+from roundlog.schema import ROUND_KEY
 
+# Seconds after which a model call gives up.
+CALL_TIMEOUT_S = 30
 DECODED_COLUMNS = ["reply_id", "run_id", "player", "seat", "round_no", "move", "defaulted"]
 
 
@@ -50,6 +54,34 @@ def reply_move_audit(replies: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def reply_latency(replies: DataFrame, clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, the delay between the call that decided a move and the logging of its round.
+
+    The deciding call is the latest one made before the round was logged, so
+    calls of a later replay of the match never count.
+    """
+    first = F.col("seat") == 1
+    calls = replies.select(
+        "run_id", "round_no", "seat", "requested_at",
+        F.when(first, F.col("player")).otherwise(F.col("opponent")).alias("player_1"),
+        F.when(first, F.col("opponent")).otherwise(F.col("player")).alias("player_2"),
+    )
+    decided = (
+        calls.join(clean.select(*ROUND_KEY, "logged_at"), ROUND_KEY)
+        .where(F.col("requested_at") <= F.col("logged_at"))
+        .groupBy(*ROUND_KEY, "seat", "logged_at").agg(F.max("requested_at").alias("requested_at"))
+        .select("run_id", ((micros("logged_at") - micros("requested_at")) / 1e6).alias("delay"))
+    )
+    per_run = decided.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_s"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_s"),
+        count_if(F.col("delay") > CALL_TIMEOUT_S).alias("n_over_30s"),
+    )
+    models = runs.select("run_id", "model_name").dropDuplicates(["run_id"])
+    return per_run.join(models, "run_id", "left").select("run_id", "model_name", "n_calls", "median_s", "p95_s", "n_over_30s")
+
+
 def reply_default_rates(replies: DataFrame) -> DataFrame:
     """Per model-driven player: calls, defaulted replies, empty bodies and the default rate."""
     return (

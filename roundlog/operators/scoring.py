@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roundlog.functions.columns import match_label
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
-from roundlog.operators.common import bounded_broadcast, is_small
 from roundlog.schema import BRONZE, MATCH_KEY, SILVER_FLAGS
 
 
@@ -48,13 +47,11 @@ def combine_runs(*frames: DataFrame) -> DataFrame:
 def score_moves(rounds: DataFrame, payoffs: DataFrame) -> DataFrame:
     """Add payoff_1 and payoff_2 by looking the move pair up in the payoff matrix.
 
-    The matrix is a four-row broadcast lookup. A pair missing from it stops the
+    The matrix has a row per pair of moves. A pair missing from it stops the
     job: the check sits in a filter, which the optimizer cannot prune away the
     way it prunes an unused column.
     """
-    matrix = bounded_broadcast(
-        payoffs.select("move_1", "move_2", "payoff_1", "payoff_2").dropDuplicates(["move_1", "move_2"])
-    )
+    matrix = payoffs.select("move_1", "move_2", "payoff_1", "payoff_2").dropDuplicates(["move_1", "move_2"])
     scored = rounds.join(matrix, ["move_1", "move_2"], "left")
     guard = F.when(
         F.col("payoff_1").isNull() | F.col("payoff_2").isNull(),
@@ -97,45 +94,33 @@ def _kind(flag: Column) -> Column:
     return F.when(flag, F.lit("ai")).otherwise(F.lit("coded"))
 
 
-def attach_context(clean: DataFrame, runs: DataFrame, run_roster: DataFrame) -> DataFrame:
-    """Add run_ts, match_id, kind_1 and kind_2 to clean rounds.
+def run_context(runs: DataFrame, run_roster: DataFrame) -> DataFrame:
+    """One row per run: its start and the names of its model-driven players."""
+    names = ai_players(runs, run_roster).groupBy("run_id").agg(F.collect_set("player").alias("_ai"))
+    return run_starts(runs).join(names, "run_id", "left")
 
-    The run and roster lookups grow with the number of runs. While they are
-    small they are broadcast and joined without moving the log. Past that
-    bound, the distinct matches are enriched first and joined back on the
-    match key, on which the clean rounds are already partitioned, so the log
-    itself is still not shuffled again.
+
+def attach_context(clean: DataFrame, runs: DataFrame, run_roster: DataFrame) -> DataFrame:
+    """Add run_ts, match_id, kind_1 and kind_2 to clean rounds, by one join on the run."""
+    return clean.join(run_context(runs, run_roster), "run_id", "left").withColumns(
+        {
+            "match_id": match_label(),
+            "kind_1": _kind(F.array_contains("_ai", F.col("player_1"))),
+            "kind_2": _kind(F.array_contains("_ai", F.col("player_2"))),
+        }
+    ).drop("_ai")
+
+
+def to_bronze(clean: DataFrame, payoffs: DataFrame, runs: DataFrame, run_roster: DataFrame, by_range: bool = False) -> DataFrame:
+    """The 14-column bronze rows of the clean rounds.
+
+    ``by_range`` range-partitions them by match (Spark samples the keys): a task
+    holds a contiguous slice of runs, so a layer written partitioned by run gets
+    few files per run while a large run still spreads over several tasks.
     """
-    starts = run_starts(runs)
-    ai = ai_players(runs, run_roster).withColumn("_ai", F.lit(True))
-    small = is_small(starts) and is_small(ai)
-
-    def enrich(df: DataFrame, hint) -> DataFrame:
-        a1 = hint(ai.select("run_id", F.col("player").alias("player_1"), F.col("_ai").alias("_ai_1")))
-        a2 = hint(ai.select("run_id", F.col("player").alias("player_2"), F.col("_ai").alias("_ai_2")))
-        return (
-            df.join(hint(starts), "run_id", "left")
-            .join(a1, ["run_id", "player_1"], "left")
-            .join(a2, ["run_id", "player_2"], "left")
-            .withColumns(
-                {
-                    "match_id": match_label(),
-                    "kind_1": _kind(F.col("_ai_1").isNotNull()),
-                    "kind_2": _kind(F.col("_ai_2").isNotNull()),
-                }
-            )
-            .drop("_ai_1", "_ai_2")
-        )
-
-    if small:
-        return enrich(clean, F.broadcast)
-    matches = enrich(clean.select(*MATCH_KEY).distinct(), lambda d: d)
-    return clean.join(matches, MATCH_KEY, "inner")
-
-
-def to_bronze(clean: DataFrame, payoffs: DataFrame, runs: DataFrame, run_roster: DataFrame) -> DataFrame:
-    """The 14-column bronze rows of the clean rounds."""
     scored = score_moves(attach_context(clean, runs, run_roster), payoffs)
+    if by_range:
+        scored = scored.repartitionByRange(*MATCH_KEY)
     return running_scores(scored).select(*BRONZE.fieldNames())
 
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundlog.functions.columns import display_name, r2, ratio
+from roundlog.functions.columns import display_name, match_label, r2, ratio
 from roundlog.operators import reports as _reports
 from roundlog.operators import scoring as _scoring
+from roundlog.schema import MATCH_KEY
 
 # Share-of-points and marker weights of the charts.
 WEIGHT_DIVISOR = 50.0
-# Opponent columns a payoff grid may have; past this the grid is refused.
-MAX_GRID_COLUMNS = 10_000
 
 
 def win_counts(match_results: DataFrame) -> DataFrame:
@@ -95,11 +94,29 @@ def top_players(leaderboard: DataFrame, k: int = 1) -> DataFrame:
     return leaderboard.where(F.col("rank") <= k).orderBy("rank")
 
 
+def first_matches(rounds: DataFrame, n: int = 5) -> DataFrame:
+    """Keys of the first n matches in preview order; they hold the first n rows."""
+    return rounds.select(*MATCH_KEY).distinct().orderBy("run_id", match_label(), "player_1").limit(n)
+
+
 def layer_preview(bronze: DataFrame, n: int = 5) -> DataFrame:
     """The first n bronze rows in (run_id, match_id, player_1, round_no) order."""
     return bronze.orderBy("run_id", "match_id", "player_1", "round_no").limit(n)
 
 
+def _column_names(names: list[str]) -> list[str]:
+    """``names``, with a number after each that equals an earlier column but for case."""
+    taken, out = {"player"}, []
+    for name in names:
+        label, n = name, 1
+        while label.lower() in taken:
+            n += 1
+            label = f"{name} ({n})"
+        taken.add(label.lower())
+        out.append(label)
+    return out
+
+
 def payoff_grid(head_to_head: DataFrame) -> DataFrame:
     """Wide grid: one row per player, one column per opponent name, NULL where unplayed.
 
@@ -107,19 +124,17 @@ def payoff_grid(head_to_head: DataFrame) -> DataFrame:
     met), then spread into columns named after the opponents. A pairing met in
     both seatings has two head-to-head rows; its cell holds the r2 of their
     mean. The diagonal is NULL because nobody plays itself. The column list is
-    the distinct opponent names, which the grid needs up front; it is bounded
-    by ``MAX_GRID_COLUMNS``.
+    the distinct opponent names, which the grid needs up front. Names that
+    differ only in case get numbered columns, because stored tables ignore case.
     """
     cells = head_to_head.groupBy("player", "opponent").agg(r2(F.avg("mean_payoff")).alias("v"))
     names = [
         r["opponent"]
-        for r in cells.select("opponent").distinct().orderBy("opponent").limit(MAX_GRID_COLUMNS + 1).collect()
+        for r in cells.select("opponent").distinct().orderBy("opponent").collect()
     ]
-    if len(names) > MAX_GRID_COLUMNS:
-        raise ValueError(f"payoff grid would have more than {MAX_GRID_COLUMNS} columns")
     rows = cells.groupBy("player").agg(F.map_from_entries(F.collect_list(F.struct("opponent", "v"))).alias("_m"))
     return rows.select(
-        "player", *[F.try_element_at("_m", F.lit(n)).alias(n) for n in names]
+        "player", *[F.try_element_at("_m", F.lit(n)).alias(c) for n, c in zip(names, _column_names(names))]
     ).orderBy("player")
 
 

@@ -7,11 +7,14 @@ product defines as writes (bronze, silver, gold, refreshes) live in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roundlog import schema as S
 from roundlog.operators import (
-    approx, audits, history, learning, matches, replies, reports, roster, rules, summaries,
+    approx, audits, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
 )
 from roundlog.plans import refresh
 from roundlog.plans.layers import RoundLog
@@ -31,7 +34,7 @@ def validate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     returned as stored.
     """
     path = refresh.Lake(_lake(spark, data_dir)).quarantine
-    storage.write_runs(_log(spark, data_dir).quarantine, path)
+    storage.write_runs(_log(spark, data_dir).quarantine, path, whole=True)
     return storage.read_runs(spark, path, S.QUARANTINE)
 
 
@@ -160,7 +163,10 @@ def top_players(spark, data_dir, k: int = 1):
 
 def layer_preview(spark, data_dir, n: int = 5):
     """The first n bronze rows in key order, a quick look after a load."""
-    return summaries.layer_preview(_log(spark, data_dir).bronze, n)
+    log = _log(spark, data_dir)
+    t, rounds = log.tables, log.rounds
+    first = rounds.join(F.broadcast(summaries.first_matches(rounds, n)), S.MATCH_KEY, "left_semi")
+    return summaries.layer_preview(scoring.to_bronze(first, t.payoffs, t.runs, t.run_roster), n)
 
 
 # rosters and plans ----------------------------------------------------------
@@ -220,7 +226,7 @@ def round_gaps(spark, data_dir):
 def key_conflicts(spark, data_dir):
     """Round keys logged more than once, with copies, versions, files and the kept version."""
     log = _log(spark, data_dir)
-    return audits.key_conflicts(log.raw, log.rounds)
+    return audits.key_conflicts(log.flagged)
 
 
 def file_quality(spark, data_dir):
@@ -325,6 +331,22 @@ def reply_move_audit(spark, data_dir):
     return replies.reply_move_audit(log.tables.model_replies, log.rounds)
 
 
+def reply_latency(spark, data_dir):
+    """Per run, how long model calls took until their round was logged, to watch the model server."""
+    log = _log(spark, data_dir)
+    return replies.reply_latency(log.tables.model_replies, log.rounds, log.tables.runs)
+
+
+def rematch_stability(spark, data_dir):
+    """For pairings met in several runs, how much the outcome varied between runs."""
+    return matches.rematch_stability(match_results_by_run(spark, data_dir))
+
+
+def extended_rule_agreement(spark, data_dir):
+    """How closely each player follows the declared rules beyond the five basic ones."""
+    return rules.extended_rule_agreement(_log(spark, data_dir).rounds)
+
+
 def reply_default_rates(spark, data_dir):
     """Per model-driven player, calls and how often the reply fell back to cooperation."""
     return replies.reply_default_rates(_log(spark, data_dir).tables.model_replies)
@@ -355,7 +377,9 @@ def behaviour_clusters(spark, data_dir):
     profile = learning.behaviour_profile(
         reports.cooperation_rates_pooled(scored), reports.reaction_rates_both_seats(log.rounds), agreement
     )
-    return learning.behaviour_clusters(profile)
+    path = os.path.join(_lake(spark, data_dir), "behaviour_profile")
+    storage.write_table(profile, path)  # the clustering reads it several times
+    return learning.behaviour_clusters(storage.read_table(spark, path))
 
 
 # stored layers ---------------------------------------------------------------------

@@ -3,8 +3,8 @@
 Each stage reads the previous stage's stored layer, never an in-memory
 result, so a stage can be rerun on its own and a failure stops the chain
 with the later layers as they were. Bronze and the quarantine are
-partitioned by run and written with dynamic partition overwrite; silver,
-gold and dashboard tables are replaced whole. Rerunning on the same input
+partitioned by run; a refresh from the whole log replaces every table, and a
+delivery replaces the runs it holds. Rerunning on the same input
 writes the same tables.
 """
 
@@ -71,51 +71,48 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return storage.read_table(spark, lake.silver, S.SILVER).select(*S.SILVER.fieldNames())
 
 
-def write_bronze_runs(raw: DataFrame, tables: Tables, lake: Lake) -> None:
+def write_bronze_runs(raw: DataFrame, tables: Tables, lake: Lake, whole: bool = False) -> None:
     """Quarantine the invalid rows of ``raw`` and write the bronze rows of its runs.
 
-    Only the runs present in ``raw`` are replaced, in both layers.
+    Only the runs present in ``raw`` are replaced, in both layers, unless
+    ``raw`` is the ``whole`` log.
     """
     flagged = cleaning.flag_rounds(raw, tables.players)
-    storage.write_runs(flagged.where(F.col("reason").isNotNull()), lake.quarantine)
+    storage.write_runs(flagged.where(F.col("reason").isNotNull()), lake.quarantine, whole=whole)
     valid = flagged.where(F.col("reason").isNull()).select(*cleaning.RAW_COLUMNS)
     bronze = scoring.to_bronze(
-        cleaning.resolve(valid, keep_source=False, by_range=True), tables.payoffs, tables.runs, tables.run_roster
+        cleaning.resolve(valid, keep_source=False), tables.payoffs, tables.runs, tables.run_roster, by_range=True
     )
-    storage.write_runs(bronze, lake.bronze)
+    storage.write_runs(bronze, lake.bronze, whole=whole)
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, lake_dir: str) -> DataFrame:
     """Build bronze from the raw log of ``data_dir``; returns the stored bronze table."""
     lake = Lake(lake_dir)
     tables = Tables(spark, data_dir)
-    write_bronze_runs(tables.game_rounds, tables, lake)
+    write_bronze_runs(tables.game_rounds, tables, lake, whole=True)
     return read_bronze(spark, lake)
 
 
 def upsert_runs(spark: SparkSession, delivery: DataFrame, data_dir: str, lake_dir: str) -> None:
     """Merge a delivery of raw rows into the store, replacing the bronze of the runs it touches.
 
-    The landing layer keeps the distinct raw rows received so far, per run.
-    A delivery's runs are merged with what landed before, checkpointed (which
-    cuts the lineage back to the landing files about to be replaced), and
-    written back; bronze of those runs is then recomputed from all their rows.
-    Applying deliveries in any order, or the same delivery again, leaves the
-    same store, because bronze depends only on the set of distinct rows.
+    The landing layer keeps each delivery in folders of its own, named after
+    its content, and never rewrites earlier ones; a stop loses nothing that
+    had landed, and delivering the same rows again replaces them by
+    themselves. Bronze of the delivery's runs is then computed from all their
+    rows, so neither order nor repetition of deliveries changes the store.
     """
     lake = Lake(lake_dir)
     tables = Tables(spark, data_dir)
-    delivery = delivery.select(*cleaning.RAW_COLUMNS)
-    merged = delivery
-    if storage.exists(spark, lake.landing):
-        prior = storage.read_runs(spark, lake.landing, S.GAME_ROUNDS).join(
-            delivery.select("run_id").distinct(), "run_id", "left_semi"
-        )
-        merged = prior.unionByName(delivery)
-    merged = merged.distinct().repartitionByRange(*S.MATCH_KEY).checkpoint()
-    storage.write_runs(merged, lake.landing)
-    write_bronze_runs(storage.read_runs(spark, lake.landing, S.GAME_ROUNDS).join(
-        merged.select("run_id").distinct(), "run_id", "left_semi"), tables, lake)
+    rows = delivery.select(*cleaning.RAW_COLUMNS).distinct()
+    content = rows.agg(F.sum(F.xxhash64(*cleaning.RAW_COLUMNS).cast("decimal(38,0)")), F.collect_set("run_id")).first()
+    if content[0] is None:
+        return
+    named = rows.repartitionByRange(*S.MATCH_KEY).withColumn("delivery", F.lit(f"d{content[0]}"))
+    storage.write_runs(named, lake.landing, part="delivery")
+    landed = storage.read_runs(spark, lake.landing, S.GAME_ROUNDS).where(F.col("run_id").isin(content[1]))
+    write_bronze_runs(landed.distinct(), tables, lake)
 
 
 def stored_run_sizes(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Defaults for big inputs: adaptive execution re-plans joins and splits
-# skewed partitions at run time, shuffle partitions are coalesced towards
-# the advisory size, and layers are written as zstd Parquet.
+# skewed partitions at run time, shuffles start with many partitions that are
+# coalesced towards the advisory size, and layers are written as zstd Parquet.
 SCALE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

@@ -38,17 +38,17 @@ def lake_root(spark: SparkSession, data_dir: str | None = None) -> str:
     base = spark.conf.get(LAKE_CONF, None) or os.path.join(checkpoint_root(spark), "roundlog-lake")
     if data_dir is None:
         return base
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return os.path.join(base, key)
 
 
-def layer_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
-
-
-def write_runs(df: DataFrame, path: str, one_file_per_run: bool = False) -> None:
+def write_runs(df: DataFrame, path: str, one_file_per_run: bool = False, whole: bool = False, part: str | None = None) -> None:
     """Write rows partitioned by run_id, replacing only the runs present in ``df``.
 
+    With ``whole`` the table is replaced, so runs absent from ``df`` go. With
+    ``part``, a column that names the batch or delivery, only this part of a
+    run is replaced and what came earlier is never rewritten.
     ``one_file_per_run`` first gathers each run's rows into one task; use it
     for aggregated tables with a few rows per run, never for round-level rows,
     where one run may be large.
@@ -57,9 +57,9 @@ def write_runs(df: DataFrame, path: str, one_file_per_run: bool = False) -> None
         df = df.repartition("run_id")
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .option("compression", "zstd")
-        .partitionBy("run_id")
+        .partitionBy("run_id", *([part] if part else []))
         .parquet(path)
     )
 

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from roundlog.operators import common
 from roundlog.plans import jobs, refresh
 from roundlog.streaming import rounds
 from tests.builders import PAYOFF_ROWS, T0, round_rows, write_folder
@@ -38,13 +37,36 @@ def test_a_failed_stage_leaves_later_layers_as_they_were(spark, tmp_path):
     assert _files(os.path.join(lake, "silver")) + _files(os.path.join(lake, "gold")) == before
 
 
-def test_shuffle_joins_past_the_broadcast_bound_give_the_same_rows(spark, monkeypatch):
+def test_shuffle_joins_give_the_same_rows_as_broadcasts(spark):
     folder = data_dir("sf0.001")
-    want = {name: sorted(map(tuple, getattr(jobs, name)(spark, folder).collect()))
-            for name in ("bronze_ingest", "history_text", "leaderboard")}
-    monkeypatch.setattr(common, "MAX_BROADCAST_ROWS", 0)
-    for name, rows_ in want.items():
-        assert sorted(map(tuple, getattr(jobs, name)(spark, folder).collect())) == rows_, name
+    jobs_ = (jobs.bronze_ingest, jobs.leaderboard)
+    want = [sorted(map(tuple, job(spark, folder).collect())) for job in jobs_]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [sorted(map(tuple, job(spark, folder).collect())) for job in jobs_] == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_and_runs_that_left_the_log_leave_the_layers(spark, tmp_path):
+    good, gone = round_rows("r1", "a", "b", [("C", "D")] * 3), round_rows("r2", "a", "b", [("C", "C")] * 2)
+    # a made-up invalid move, corrected in the second version of the log
+    bad = round_rows("r1", "a", "b", [("C", "D")] * 2 + [("x", "D")])
+    folder = str(tmp_path / "data")
+    write_folder(spark, folder, bad + gone, ["a", "b"])
+    assert jobs.validate_rounds(spark, folder).count() == 1 and jobs.bronze_ingest(spark, folder).count() == 4
+    write_folder(spark, folder, good, ["a", "b"])
+    assert jobs.validate_rounds(spark, folder).count() == 0
+    assert {r["run_id"] for r in jobs.bronze_ingest(spark, folder).collect()} == {"r1"} and jobs.silver_build(spark, folder).count() == 3
+
+
+def test_a_grid_with_names_that_differ_only_in_case_can_be_stored(spark, tmp_path):
+    log = round_rows("r1", "Echo", "echo", [("C", "D")]) + round_rows("r1", "a", "echo", [("C", "C")])
+    folder = write_folder(spark, str(tmp_path / "data"), log, ["Echo", "echo", "a"])
+    sizes = {r["table_name"]: r["n_rows"] for r in jobs.dashboard_refresh(spark, folder).collect()}
+    assert sizes["payoff_grid"] == 3
+    grid = {r["player"]: r.asDict() for r in jobs.payoff_grid(spark, folder).collect()}
+    assert grid["Echo"]["echo (2)"] == 0 and grid["echo"]["Echo"] == 5 and grid["a"]["echo (2)"] == 3
 
 
 def test_stream_restart_keeps_the_batch_result(spark, tmp_path):
@@ -81,3 +103,28 @@ def test_stream_of_only_invalid_rows_has_empty_live_tables(spark, tmp_path):
     assert rounds.live_match_scores(spark, lake).count() == 0
     assert rounds.stream_bronze(spark, lake).count() == 0
     assert rounds.hourly_cooperation(spark, lake).count() == 0
+
+
+def test_a_last_batch_of_invalid_rows_is_counted(spark, tmp_path):
+    # the lower-case move is made up for the test
+    good, bad = round_rows("r5", "a", "b", [("C", "D")] * 2), [("r5", "a", "b", 3, "c", "C", T0, "bronze/tournament_r5.parquet")]
+    folder = write_folder(spark, str(tmp_path / "data"), good + bad, ["a", "b"])
+    source, lake = str(tmp_path / "arrivals"), str(tmp_path / "stream")
+    schema = spark.read.parquet(os.path.join(folder, "game_rounds.parquet")).schema
+    for part in (good, bad):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        rounds.ingest_stream(spark, source, folder, lake)
+    (row,) = rounds.live_run_progress(spark, lake).collect()
+    assert (row["n_rounds"], row["n_quarantined"]) == (2, 1)
+
+
+def test_deliveries_in_any_order_and_twice_give_one_store(spark, tmp_path):
+    log = round_rows("r1", "a", "b", [("C", "D")] * 4) + round_rows("r2", "a", "b", [("D", "D")] * 2)
+    folder = write_folder(spark, str(tmp_path / "data"), log, ["a", "b"])
+    raw = spark.read.parquet(os.path.join(folder, "game_rounds.parquet"))
+    parts = [raw.where("round_no <= 2"), raw.where("round_no > 2")]
+    for name, order in (("one", [0, 1]), ("two", [1, 0, 0, 1])):
+        for i in order:
+            refresh.upsert_runs(spark, parts[i], folder, str(tmp_path / name))
+        sizes = {r["run_id"]: r["n_rows"] for r in refresh.stored_run_sizes(spark, str(tmp_path / name)).collect()}
+        assert sizes == {"r1": 4, "r2": 2}
