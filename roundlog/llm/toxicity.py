@@ -3,8 +3,10 @@
 The labelled examples are indexed in blocks. For each term a block keeps the
 largest weight that any of its examples gives the term, so a block whose best
 possible cosine cannot reach the current neighbours is skipped without losing
-one. Terms are words and word beginnings, which catches inflected forms; only
-terms whose label rate differs clearly from the average are indexed.
+one. Terms are words and word beginnings, which catches inflected forms, and
+beginnings that several different words of a text share, which tells a habit from
+a chance hit. Only terms whose label rate differs clearly from the average are
+indexed.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from roundlog.llm.tables import bounded_sample, stored
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 8192
 STEMS = (4, 5, 6)
+SHARED_BY = (2, 3)
 MIN_EVIDENCE = 17.0
 MIN_LIFT = 3.0
 BLOCK = 64
@@ -34,14 +37,20 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 def term_counts(text: str | None) -> Counter:
-    """How often each word and word beginning (marked by a trailing ``*``) occurs in a text."""
+    """How often each word and word beginning (marked by a trailing ``*``) occurs in a text.
+
+    A beginning shared by at least 2 or 3 different words also counts once as ``*2`` or ``*3``.
+    """
     terms = Counter(WORD.findall((text or "").lower()))
     stems: dict[str, int] = defaultdict(int)
+    words: dict[str, int] = defaultdict(int)
     for word, n in terms.items():
         for k in STEMS:
             if len(word) > k:
                 stems[f"{word[:k]}*"] += n
+                words[f"{word[:k]}*"] += 1
     terms.update(stems)
+    terms.update(f"{stem}{least}" for stem, n in words.items() for least in SHARED_BY if n >= least)
     return terms
 
 

@@ -83,3 +83,9 @@ def test_pair_model_is_a_distribution_and_matches_a_plain_count(spark):
     assert (row[0]["n_tokens"], row[0]["n_known"]) == (52, 51) and (row[1]["n_tokens"], row[1]["n_known"]) == (1, 1)
     want = sum(math.log10((count[t] + 1) / (model.total + model.words + 1)) for t in ngram_lm.tokens(texts[0] + " unknown"))
     assert math.isclose(row[0]["base_score"], want) and row[0]["score"] > want
+
+
+def test_beginnings_shared_by_several_words_are_terms_of_their_own():
+    terms = toxicity.term_counts("Gardens gardener gardens window")
+    assert terms["gard*"] == 3 and terms["gard*2"] == 1
+    assert "gard*3" not in terms and "wind*2" not in terms
