@@ -42,31 +42,31 @@ def positions(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _rare_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``window, term, offset``: the ``RARE_WORDS`` rarest words of each window by their count in ``docs``."""
+    """``window, term, offset, bit``: the ``RARE_WORDS`` rarest words of each window by their count in ``docs``."""
     terms = stored(windows.select("window", F.posexplode("words").alias("offset", "word")).select(
         "window", "offset", F.xxhash64("word").alias("term")), "window-terms")
     spread = docs.select(F.explode(_tokens(F.col("text"))).alias("word")).select(F.xxhash64("word").alias("term"))
     counts = spread.join(stored(terms.select("term").distinct(), "terms"), "term", "left_semi").groupBy("term").count()
     order = W.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "term", "offset")
     return terms.join(counts, "term", "left").withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= RARE_WORDS).select("window", "term", "offset")
+        F.col("rank") <= RARE_WORDS).select("window", "term", "offset", F.call_function("shiftleft", F.lit(1), F.col("rank")).alias("bit"))
 
 
 def phrase_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``doc_id, starts``: for each document with a match, the places (``start, window, size``) of ``windows`` (``window, words``).
 
-    ``start`` counts words from 0.
+    ``start`` counts words from 0. Rows with the same ``doc_id`` must have the same text; they give one row.
     """
     rare = stored(_rare_words(windows, docs), "rare-terms")
     found = positions(docs, stored(rare.select("term").distinct(), "rare")).join(rare, "term").select(
-        "doc_id", "window", (F.col("position") - F.col("offset")).alias("start"))
-    agreed = found.groupBy("doc_id", "window", "start").count().join(
-        rare.groupBy("window").agg(F.count("*").alias("needed")), "window").where((F.col("count") == F.col("needed")) & (F.col("start") >= 0))
+        "doc_id", "window", (F.col("position") - F.col("offset")).alias("start"), "bit")
+    agreed = found.groupBy("doc_id", "window", "start").agg(F.bit_or("bit").alias("met")).join(
+        rare.groupBy("window").agg(F.bit_or("bit").alias("needed")), "window").where((F.col("met") == F.col("needed")) & (F.col("start") >= 0))
     places = agreed.join(windows, "window").groupBy("doc_id").agg(F.collect_list(F.struct("start", "window", "words")).alias("places"))
     exact = F.filter("places", lambda p: F.slice("text words", p["start"] + 1, F.size(p["words"])) == p["words"])
     return docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", _words(F.col("text")).alias("text words")).select(
         "doc_id", F.transform(exact, lambda p: F.struct(p["start"].alias("start"), p["window"].alias("window"), F.size(p["words"]).alias("size"))).alias("starts")).where(
-        F.size("starts") > 0)
+        F.size("starts") > 0).dropDuplicates(["doc_id"])
 
 
 def near_matches(docs: DataFrame, items: DataFrame, slack: int = 2, size: int = WINDOW) -> DataFrame:
@@ -82,6 +82,11 @@ def near_matches(docs: DataFrame, items: DataFrame, slack: int = 2, size: int =
     return met.join(windows, "window").select("doc_id", "item_id", F.col("at").alias("start")).distinct()
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with id and text hash together as ``doc_id``, which tells rows of one id apart and joins NULL ids too."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+
+
 def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, min_share: int = MIN_SHARE) -> DataFrame:
     """How much of each row of ``docs`` (``doc_id, text``) stands in ``items`` (``item_id, text``).
 
@@ -89,7 +94,13 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, min_sha
     ``items`` (sorted ids as text) and ``contaminated``: at least one word in
     ``min_share`` is hit. NULL and empty texts have no words; items without
     words or id name nothing but an item without id still marks its words.
+    Repeated rows each get the same result, and rows that share an id but not
+    the text are judged by their own text.
     """
+    return _overlap(_by_text(docs), items, size, min_share).withColumn("doc_id", F.col("doc_id.doc_id"))
+
+
+def _overlap(docs: DataFrame, items: DataFrame, size: int, min_share: int) -> DataFrame:
     shared = stored(item_windows(items, size), "item-windows")
     windows = stored(shared.select("words").distinct().withColumn("window", F.xxhash64("words")), "windows")
     hits = stored(phrase_matches(docs, windows), "benchmark-hits")
@@ -107,5 +118,5 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, min_sha
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones."""
-    found = contamination(docs, items).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = _overlap(_by_text(docs), items, WINDOW, MIN_SHARE).where("contaminated").select(F.col("doc_id").alias("bad document"))
+    return docs.join(found, F.struct("doc_id", F.xxhash64("text").alias("hash")) == F.col("bad document"), "left_anti")

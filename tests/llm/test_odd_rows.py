@@ -1,4 +1,4 @@
-"""Every operator returns one defined row per document on odd input, and nothing on an empty table."""
+"""Every operator returns one row per input row on odd input, the same for repeated rows, and nothing on an empty table."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_an_empty_table(spark, name):
     docs = frame(spark, odd_rows())
-    ids = [r[0] for r in OPERATORS[name](docs).select("doc_id").collect()]
-    assert set(ids) == set(range(11))
+    rows = OPERATORS[name](docs).collect()
+    assert sorted(r["doc_id"] for r in rows) == [*range(7), *range(6, 11)]
+    first, second = (r for r in rows if r["doc_id"] == 6)
+    assert first == second
     assert OPERATORS[name](docs.limit(0)).count() == 0

@@ -30,6 +30,16 @@ def test_contamination_matches_every_window(spark):
         assert rows[i]["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_repeated_documents_and_ids_are_judged_by_their_own_text(spark):
+    item = prose(1, 20)
+    docs = frame(spark, [(1, f"x {item} y"), (1, f"x {item} y"), (2, item), (2, prose(3, 20)), (None, item), (3, prose(4, 20))])
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = [(r["doc_id"], r["n_hit"], r["items"]) for r in decontamination.contamination(docs, items).collect()]
+    assert sorted(found, key=str) == sorted([(1, 20, ["7"])] * 2 + [(2, 20, ["7"]), (2, 0, []), (None, 20, ["7"]), (3, 0, [])], key=str)
+    kept = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(2, prose(3, 20)), (3, prose(4, 20))]
+
+
 def test_proximity_allows_moved_words(spark):
     words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu".split()
     docs = frame(spark, [(1, " ".join(words)), (2, " ".join([*words[:6], "extra", *words[6:]])), (3, " ".join(words[:5]))])
