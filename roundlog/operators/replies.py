@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundlog.functions.columns import count_if, pct_of
+from roundlog.functions.columns import count_if, pct_of, r2, ratio
 from roundlog.functions.text import DEFAULT_MOVE, decoded_move, reply_text
 from roundlog.operators.cleaning import CLEAN_ROUNDS_CTE as _CLEAN
 from roundlog.operators.cleaning import micros
@@ -13,6 +13,8 @@ from roundlog.schema import ROUND_KEY
 
 # Seconds after which a model call gives up.
 CALL_TIMEOUT_S = 30
+# Letters, marks, digits and underscores, with apostrophes between letters.
+WORD = r"(?:[\p{L}\p{M}\p{Nd}_]|(?<=[\p{L}\p{M}])['’](?=\p{L}))+"
 DECODED_COLUMNS = ["reply_id", "run_id", "player", "seat", "round_no", "move", "defaulted"]
 
 
@@ -96,6 +98,47 @@ def reply_default_rates(replies: DataFrame) -> DataFrame:
     )
 
 
+def misread_replies(replies: DataFrame) -> DataFrame:
+    """Replies whose words plainly state one move but that were read as the other.
+
+    The decoder takes the first C or D even inside a word, and cooperates when
+    there is none. Replies that state no move, or both, are left out.
+    """
+    words = F.regexp_extract_all(F.upper(reply_text(F.col("body"))), F.lit(WORD), F.lit(0))
+    says = lambda letter, stem: F.exists("words", lambda w: (w == letter) | w.startswith(stem))
+    c, d = says("C", "COOP"), says("D", "TRAH")
+    return (
+        with_decoded_move(replies).withColumn("words", words)
+        .withColumn("stated_move", F.when(c & ~d, "C").when(d & ~c, "D"))
+        .where(F.col("stated_move") != F.col("move"))
+        .select("reply_id", "run_id", "player", "opponent", "seat", "round_no", "stated_move", F.col("move").alias("read_move"), "defaulted")
+    )
+
+
+def model_comparison(bronze: DataFrame, runs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per model-driven player and model behind it: cooperation, payoff and unusable replies.
+
+    Rounds and calls are summed per run before the model name is joined.
+    """
+    seat = lambda n: F.struct(
+        F.col(f"player_{n}").alias("player"), F.col(f"kind_{n}").alias("kind"), F.col(f"move_{n}").alias("move"), F.col(f"payoff_{n}").alias("payoff"))
+    played = bronze.select("run_id", F.inline(F.array(seat(1), seat(2)))).where("kind = 'ai'").groupBy("run_id", "player").agg(
+        F.count(F.lit(1)).alias("rounds"), count_if(F.col("move") == "C").alias("coop"), F.sum("payoff").alias("points"))
+    called = with_decoded_move(replies).groupBy("run_id", "player").agg(
+        F.count(F.lit(1)).alias("calls"), count_if(F.col("defaulted")).alias("defaulted"))
+    models = runs.select("run_id", "model_name").dropDuplicates(["run_id"])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return (
+        played.unionByName(called, allowMissingColumns=True).join(models, "run_id")
+        .groupBy("player", "model_name")
+        .agg(F.count("rounds").alias("n_runs"), total("rounds").alias("n_rounds"), F.sum("coop").alias("coop"),
+             F.sum("points").alias("points"), total("calls").alias("n_calls"), F.sum("defaulted").alias("defaulted"))
+        .where("n_rounds > 0")
+        .select("player", "model_name", "n_runs", "n_rounds", pct_of("coop", "n_rounds").alias("coop_pct"),
+                r2(ratio("points", "n_rounds")).alias("mean_payoff"), "n_calls", pct_of("defaulted", "n_calls").alias("defaulted_pct"))
+    )
+
+
 # Equivalent SQL (DuckDB) of the reply decoding and audits.
 _DECODED = """decoded AS (
     SELECT *, COALESCE(m, 'C') AS move, m IS NULL AS defaulted FROM (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roundlog import schema as S
 from roundlog.operators import (
-    approx, audits, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
+    approx, audits, ecology, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
 )
 from roundlog.plans import refresh
 from roundlog.plans.layers import RoundLog
@@ -347,6 +347,29 @@ def extended_rule_agreement(spark, data_dir):
     return rules.extended_rule_agreement(_log(spark, data_dir).rounds)
 
 
+def rule_equilibria(spark, data_dir):
+    """Pairs of declared rules, and whether neither side would gain by switching to another rule."""
+    log = _log(spark, data_dir)
+    return ecology.rule_equilibria(ecology.rule_payoffs(log.scored, log.tables.players))
+
+
+def ecological_tournament(spark, data_dir):
+    """Which declared rules survive when each grows with what it earns against the current mix."""
+    log = _log(spark, data_dir)
+    return ecology.ecological_tournament(ecology.rule_payoffs(log.scored, log.tables.players))
+
+
+def misread_replies(spark, data_dir):
+    """Model replies that state one move but were read as the other, to find faults of the decoder."""
+    return replies.misread_replies(_log(spark, data_dir).tables.model_replies)
+
+
+def model_comparison(spark, data_dir):
+    """How each model-driven player does under the different models behind it."""
+    log = _log(spark, data_dir)
+    return replies.model_comparison(log.bronze, log.tables.runs, log.tables.model_replies)
+
+
 def reply_default_rates(spark, data_dir):
     """Per model-driven player, calls and how often the reply fell back to cooperation."""
     return replies.reply_default_rates(_log(spark, data_dir).tables.model_replies)

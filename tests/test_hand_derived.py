@@ -60,3 +60,30 @@ def test_rematches_latency_and_extended_rules(spark, tmp_path):
     # b plays C, C against defection and C, D after mutual cooperation
     assert got["b", "generous_tit_for_tat"] == (4, 3, 66.67, 100) and got["b", "pavlov"] == (4, 4, 50, None)
     assert got["b", "tit_for_two_tats"] == (4, 4, 75, None) and got["b", "suspicious_tit_for_tat"] == (4, 4, 0, None)
+
+
+def test_rules_against_each_other(spark, tmp_path):
+    log = round_rows("r1", "a", "b", [("D", "C")] * 2) + round_rows("r1", "a", "a2", [("D", "D")]) + round_rows("r1", "b", "b2", [("C", "C")])
+    players = [("a", "defect", None), ("a2", "defect", None), ("b", "coop", None), ("b2", "coop", None), ("x", None, None)]
+    folder = write_folder(spark, str(tmp_path / "d"), log + round_rows("r1", "b", "x", [("C", "D")]), players)
+    pairs = {(r["rule_1"], r["rule_2"]): list(r.values())[2:] for r in rows(jobs.rule_equilibria(spark, folder))}
+    assert pairs == {("coop", "coop"): [3, 3, False, False, False], ("coop", "defect"): [0, 5, False, True, False],
+                     ("defect", "defect"): [1, 1, True, True, True]}
+    grown = {(r["generation"], r["rule"]): (r["share"], r["fitness"]) for r in rows(jobs.ecological_tournament(spark, folder))}
+    assert len(grown) == 202 and grown[0, "coop"] == (0.5, 1.5) and grown[0, "defect"] == (0.5, 3)
+    assert abs(grown[1, "coop"][0] - 1 / 3) < 1e-12 and abs(grown[1, "defect"][1] - 7 / 3) < 1e-12
+    assert grown[100, "defect"][0] > 0.99
+
+
+def test_misread_replies_and_models(spark, tmp_path):
+    # made-up replies of a model
+    texts = ["I choose D", "Definitely C", "Trahir", "D.", "DEFECT", "C or D", "d'accord, C", "Coopérer"]
+    calls = [(f"r1-{i}", "r1", "m", "a", 2, i + 1, T0, f'{{"response":"{t}"}}') for i, t in enumerate(texts)] + [("r2-0", "r2", "m", "a", 2, 1, T0, None)]
+    log = round_rows("r1", "a", "m", [("C", "C"), ("C", "D"), ("C", "C")]) + round_rows("r2", "a", "m", [("D", "C")])
+    runs = [("r1", "2026-01-01T00:00:00", True, 200, 50, "one"), ("r2", "2026-01-02T00:00:00", True, 200, 50, None)]
+    roster = [(r, kind, 0, p) for r in ("r1", "r2") for kind, p in (("coded", "a"), ("ai", "m"))]
+    folder = write_folder(spark, str(tmp_path / "d"), log, ["a", "m"], runs, roster, calls)
+    got = [(r["round_no"], r["stated_move"], r["read_move"], r["defaulted"]) for r in rows(jobs.misread_replies(spark, folder), ["round_no"])]
+    assert got == [(1, "D", "C", False), (2, "C", "D", False), (3, "D", "C", True), (7, "C", "D", False)]
+    assert [list(r.values()) for r in rows(jobs.model_comparison(spark, folder), ["n_runs", "n_rounds"])] == [
+        ["m", None, 1, 1, 100, 0, 1, 100], ["m", "one", 1, 3, 66.67, 3.67, 8, 12.5]]
