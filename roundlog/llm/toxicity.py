@@ -1,20 +1,20 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The labelled examples are indexed in blocks. For each term a block keeps the
-largest weight that any of its examples gives the term, so a block whose best
-possible cosine cannot reach the current neighbours is skipped without losing
-one. Terms are words and word beginnings, which catches inflected forms, and
+Terms are words and word beginnings, which catches inflected forms, and
 beginnings that several different words of a text share, which tells a habit from
-a chance hit. Only terms whose label rate differs clearly from the average are
-indexed.
+a chance hit. Every term of the examples counts; those whose label rate differs
+clearly from the average weigh more. Rare terms are looked up in posting lists;
+the few common ones are multiplied as a matrix, for many texts at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from roundlog.llm.tables import bounded_sample, stored
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 8192
 STEMS = (4, 5, 6)
 SHARED_BY = (2, 3)
 MIN_EVIDENCE = 17.0
 MIN_LIFT = 3.0
-BLOCK = 64
+LABEL_WEIGHT = 30.0
+COMMON = 0.05
+AT_ONCE = 128
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
 THRESHOLD = 0.7
@@ -41,146 +42,205 @@ def term_counts(text: str | None) -> Counter:
 
     A beginning shared by at least 2 or 3 different words also counts once as ``*2`` or ``*3``.
     """
-    terms = Counter(WORD.findall((text or "").lower()))
-    stems: dict[str, int] = defaultdict(int)
-    words: dict[str, int] = defaultdict(int)
-    for word, n in terms.items():
-        for k in STEMS:
-            if len(word) > k:
-                stems[f"{word[:k]}*"] += n
-                words[f"{word[:k]}*"] += 1
-    terms.update(stems)
-    terms.update(f"{stem}{least}" for stem, n in words.items() for least in SHARED_BY if n >= least)
+    found = WORD.findall((text or "").lower())
+    terms = Counter(found)
+    words = list(terms)
+    for k in STEMS:
+        terms.update([w[:k] + "*" for w in found if len(w) > k])
+        shared = Counter([w[:k] for w in words if len(w) > k])
+        terms.update([f"{stem}*{least}" for stem, n in shared.items() if n > 1 for least in SHARED_BY if n >= least])
     return terms
 
 
+def _keys(terms: list[str]) -> np.ndarray:
+    """A 64-bit hash of each term, the same in every process."""
+    return pd.util.hash_array(np.array(terms, object), categorize=False).view(np.int64)
+
+
+def _numbers(vocabulary: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys`` in the sorted ``vocabulary``, and which of them it holds."""
+    at = np.searchsorted(vocabulary, keys)
+    held = at < len(vocabulary)
+    held[held] = vocabulary[at[held]] == keys[held]
+    return at, held
+
+
 @dataclass
 class Index:
-    """Examples in blocks, with the term bounds of each block; example ``i`` has terms ``start[i]:start[i+1]``."""
+    """Posting lists: term ``t``, of hash ``terms[t]``, is in the examples ``example[start[t]:start[t+1]]``.
 
-    terms: dict[str, int]
+    Only counts travel to the tasks; each works out the weights from them.
+    """
+
+    terms: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     start: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
-    bound: np.ndarray
+    example: np.ndarray
+    count: np.ndarray
+    norm: np.ndarray
     prior: float
 
+    @cached_property
+    def weight(self) -> np.ndarray:
+        weight = np.log(self.count, dtype=np.float32) + 1
+        weight *= np.repeat(self.idf.astype(np.float32), np.diff(self.start))
+        weight /= self.norm.astype(np.float32)[self.example]
+        return weight
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The column of each common term (-1 for others), and the weights of those terms, example by example."""
+        often = np.flatnonzero(np.diff(self.start) > COMMON * len(self.ids))
+        column = np.full(len(self.idf), -1)
+        column[often] = np.arange(len(often))
+        rows = np.zeros((len(self.ids), len(often)), np.float32)
+        for i, t in enumerate(often):
+            s = slice(self.start[t], self.start[t + 1])
+            rows[self.example[s], i] = self.weight[s]
+        return column, rows
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights of a text at unit length; empty if no indexed term occurs."""
-        found = [(self.terms[t], n) for t, n in term_counts(text).items() if t in self.terms]
-        if not found:
-            return np.empty(0, int), np.empty(0)
-        at, n = np.array(found).T
+        """Term numbers and weights of a text at unit length; empty if it has no word of an example."""
+        counts = term_counts(text)
+        keys = _keys(list(counts))
+        order = np.argsort(keys)
+        at, held = _numbers(self.terms, keys[order])
+        at, n = at[held], np.fromiter(counts.values(), float, len(counts))[order][held]
         w = (1 + np.log(n)) * self.idf[at]
-        return at, w / np.linalg.norm(w)
-
-    def nearest(self, at: np.ndarray, w: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest positive cosine, ties by position, and their cosines."""
-        query = np.zeros(len(self.idf))
-        query[at] = w
-        bound = w @ self.bound[at]
-        best, cosine = np.empty(0, int), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < cosine[-1] - 1e-6:
-                break
-            first, last = b * BLOCK, min((b + 1) * BLOCK, len(self.ids))
-            s, e = self.start[first], self.start[last]
-            found = np.add.reduceat(query[self.term[s:e]] * self.weight[s:e], self.start[first:last] - s)
-            best, cosine = np.r_[best, np.arange(first, last)], np.r_[cosine, found]
-            top = np.lexsort((best, -cosine.round(9)))[:k]
-            best, cosine = best[top], cosine[top]
-        near = cosine > 1e-9
-        return best[near], cosine[near]
-
-    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        """Chance of label 1 from votes weighted by cosine, with the examples behind it."""
-        at, w = self.vector(text)
-        best, cosine = self.nearest(at, w) if len(at) else (np.empty(0, int), np.empty(0))
-        votes = float(cosine @ self.toxic[best]) + PRIOR_WEIGHT * self.prior
-        return votes / (float(cosine.sum()) + PRIOR_WEIGHT), self.ids[best], cosine
-
-
-def _select_terms(examples: DataFrame) -> tuple[pd.DataFrame, int, int]:
-    """Terms with their document frequency whose label rate is clearly unlike the average."""
+        return at, w / np.linalg.norm(w) if len(w) else w
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the ``k`` examples of largest positive cosine, ties by position, and their cosines."""
+        column, rows = self.common
+        for i in range(0, len(vectors), AT_ONCE):
+            part = vectors[i:i + AT_ONCE]
+            query = np.zeros((len(part), rows.shape[1] + 1), np.float32)
+            for q, (at, w) in zip(query, part):
+                q[column[at]] = w
+            for cosine, (at, w) in zip(query[:, :-1] @ rows.T, part):
+                rare = column[at] < 0
+                start, end = self.start[at[rare]], self.start[at[rare] + 1]
+                if len(start):
+                    lists = [slice(*x) for x in zip(start.tolist(), end.tolist())]
+                    weight = np.concatenate([self.weight[s] for s in lists]) * np.repeat(w[rare].astype(np.float32), end - start)
+                    cosine = cosine + np.bincount(np.concatenate([self.example[s] for s in lists]), weight, len(self.ids))
+                least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
+                best = np.flatnonzero(cosine >= max(least - 1e-6, 1e-6))
+                found = np.minimum(cosine[best].astype(float), 1.0).round(6)
+                top = np.lexsort((best, -found))[:k]
+                yield best[top], found[top]
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """For each text the chance of label 1 from the votes of the nearest examples, with those examples.
+
+        A vote grows with the cosine, steeply towards 1, so the label of an equal text decides.
+        """
+        for best, cosine in self.nearest([self.vector(t) for t in texts]):
+            vote = cosine / (1 - cosine + 1e-4)
+            total = float(vote.sum()) + PRIOR_WEIGHT
+            yield (float(vote @ self.toxic[best]) + PRIOR_WEIGHT * self.prior) / total, self.ids[best], cosine
+
+
+def _term_labels(examples: DataFrame) -> pd.DataFrame:
+    """``term`` (hash, ascending), ``clean`` and ``toxic``: in how many examples of each label every term occurs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = [Counter(chain.from_iterable(map(term_counts, batch["text"][batch["toxic"] == label]))) for label in (0, 1)]
+            terms = list(seen[0] | seen[1])
+            yield pd.DataFrame({"term": _keys(terms), "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
+
+    return examples.select("text", "toxic").mapInPandas(count, "term long, clean long, toxic long").groupBy("term").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().to_pandas().sort_values("term", ignore_index=True)
+
+
+def _document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """In how many of ``docs`` each term of ``vocabulary`` occurs."""
+    held = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+        total = np.zeros(len(held.value), np.int64)
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                for t in term_counts(text):
-                    seen[t][toxic] += 1
-        if seen:
-            yield pd.DataFrame([(t, *n) for t, n in seen.items()], columns=["term", "clean", "toxic"])
+            seen = Counter(chain.from_iterable(map(term_counts, batch["text"])))
+            at, known = _numbers(held.value, _keys(list(seen)))
+            total[at[known]] += np.fromiter(seen.values(), np.int64, len(seen))[known]
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"at": at, "n": total[at]})
+
+    found = docs.select("text").mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    df = np.ones(len(vocabulary))
+    df[found["at"].to_numpy()] = found["n"].to_numpy()
+    return df
 
-    total = examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
-    n = total[0] + total[1]
-    rate = total[1] / n if n else 0.0
-    df = F.col("clean") + F.col("toxic")
+
+def _label_weight(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
+    """``LABEL_WEIGHT`` for terms whose label rate is clearly unlike the average, 1 for all others."""
+    if not n_clean or not n_toxic:
+        return np.ones(len(clean))
+    rate, df = n_toxic / (n_clean + n_toxic), clean + toxic
 
     def part(observed, expected):
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+        return observed * np.log(np.maximum(observed, 1) / expected)
 
-    if not 0 < rate < 1:
-        return pd.DataFrame({"term": [], "df": []}), total[0], total[1]
-    evidence = 2 * (part(F.col("toxic"), df * rate) + part(F.col("clean"), df * (1 - rate)))
-    lift = F.col("toxic") / df / rate
-    terms = (examples.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long")
-             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .select("term", df.alias("df"), evidence.alias("evidence"), lift.alias("lift"))
-             .where((F.col("evidence") >= MIN_EVIDENCE) & ((F.col("lift") >= MIN_LIFT) | (F.col("lift") <= 1 / MIN_LIFT)))
-             .orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toPandas())
-    return terms, total[0], total[1]
+    evidence, lift = 2 * (part(toxic, df * rate) + part(clean, df * (1 - rate))), toxic / df / rate
+    return np.where((evidence >= MIN_EVIDENCE) & ((lift >= MIN_LIFT) | (lift <= 1 / MIN_LIFT)), LABEL_WEIGHT, 1.0)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Index:
     """Index at most ``max_examples`` labelled texts from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
-    The bound keeps the index small enough to hold in every task. Labels other
-    than 0 and 1 are skipped; without examples of both labels every score is
-    the share of label 1, or 0 without any example.
+    The bound keeps the index small enough to hold in every task; how rare a
+    term is comes from all of ``docs``. Labels other than 0 and 1 are skipped;
+    without examples of both labels every score is the share of label 1, or 0
+    without any example.
     """
-    known = bounded_sample(labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_examples)
+    known = bounded_sample(labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), max_examples)
     examples = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "toxicity-examples")
-    terms, n_clean, n_toxic = _select_terms(examples)
-    number = {t: i for i, t in enumerate(terms["term"])}
-    n = n_clean + n_toxic
-    idf = np.log((1 + n) / terms["df"].to_numpy(float))
-
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    n_clean, n_toxic = examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    seen = _term_labels(examples)
+    vocabulary = seen["term"].to_numpy(np.int64)
+    idf = np.log((1 + docs.count()) / _document_frequency(docs, vocabulary))
+    idf *= _label_weight(seen["clean"].to_numpy(float), seen["toxic"].to_numpy(float), n_clean, n_toxic)
+    held = docs.sparkSession.sparkContext.broadcast((vocabulary, idf))
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, rarity = held.value
         for batch in batches:
-            found = [[(number[t], c) for t, c in term_counts(text).items() if t in number] for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "at": [[a for a, _ in f] for f in found],
-                                "n": [[c for _, c in f] for f in found]})
-
-    rows = examples.mapInPandas(weigh, "doc_id long, toxic int, at array<int>, n array<int>").toPandas().sort_values("doc_id")
-    empty = rows["at"].map(len) == 0
-    prior = float(rows["toxic"][empty].mean()) if empty.any() else (n_toxic / n if n else 0.0)
-    rows = rows[~empty]
-    rows = rows.iloc[np.lexsort((rows["doc_id"], rows["at"].map(min), rows["toxic"]))] if len(rows) else rows
-    weights = [(1 + np.log(n)) * idf[at] for at, n in zip(rows["at"], rows["n"])]
-    start = np.r_[0, np.cumsum([len(w) for w in weights], dtype=int)] if len(rows) else np.zeros(1, int)
-    term = np.concatenate([np.array(a) for a in rows["at"]]) if len(rows) else np.empty(0, int)
-    weight = np.concatenate([w / np.linalg.norm(w) for w in weights]) if len(rows) else np.empty(0)
-    bound = np.zeros((len(idf), -(-len(rows) // BLOCK)))
-    np.maximum.at(bound, (term, np.repeat(np.arange(len(rows)), np.diff(start)) // BLOCK), weight)
-    return Index(number, idf, rows["doc_id"].to_numpy(int), rows["toxic"].to_numpy(float), start, term, weight, bound, prior)
+            counts = [term_counts(text) for text in batch["text"]]
+            at = [_numbers(terms, _keys(list(c)))[0] for c in counts]
+            n = [np.fromiter(c.values(), np.int32, len(c)) for c in counts]
+            norm = [float(np.linalg.norm((1 + np.log(c)) * rarity[a])) for a, c in zip(at, n)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "norm": norm, "at": at, "n": n})
+
+    rows = examples.mapInPandas(number, "doc_id long, toxic int, norm double, at array<int>, n array<int>").toArrow()
+    ids, toxic, norm = (rows[c].to_numpy() for c in ("doc_id", "toxic", "norm"))
+    by_id = np.argsort(ids, kind="stable")
+    place = np.empty(len(ids), np.min_scalar_type(len(ids)))
+    place[by_id] = np.arange(len(ids))
+    example = np.repeat(place, np.concatenate([np.empty(0, int), *(c.value_lengths().to_numpy() for c in rows["at"].chunks)]).astype(int))
+    term, count = (np.concatenate([np.empty(0, np.int32), *(c.flatten().to_numpy() for c in rows[k].chunks)]) for k in ("at", "n"))
+    del rows
+    count = count.astype(np.min_scalar_type(count.max(initial=1)))
+    start = np.r_[0, np.cumsum(np.bincount(term, minlength=len(idf)))].astype(int)
+    order = np.argsort(term, kind="stable")
+    return Index(vocabulary, idf, ids[by_id], toxic[by_id].astype(float), start, example[order], count[order], norm[by_id],
+                 n_toxic / (n_clean + n_toxic) if len(ids) else 0.0)
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
     """``doc_id, score, neighbours, cosines`` for each row of ``docs`` (``doc_id, text``).
 
     ``neighbours`` are the ids of the labelled examples behind the score. A text
-    that is NULL, empty or without an indexed term gets the share of label 1
-    among the examples that have none either.
+    that is NULL, empty or without a word of any example gets the share of label
+    1 among the examples.
     """
     held = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, neighbours array<long>, cosines array<double>")
     def batch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for s in texts:
-            yield pd.DataFrame([held.value.score(t) for t in s], columns=["score", "neighbours", "cosines"])
+            yield pd.DataFrame(held.value.scores(s), columns=["score", "neighbours", "cosines"])
 
     return docs.select("doc_id", batch("text").alias("found")).select("doc_id", "found.*")
 
@@ -192,6 +252,6 @@ def drop_toxic(docs: DataFrame, index: Index, threshold: float = THRESHOLD) -> D
     @F.pandas_udf("double")
     def batch(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in texts:
-            yield pd.Series([held.value.score(t)[0] for t in s], dtype=float)
+            yield pd.Series([found[0] for found in held.value.scores(s)], dtype=float)
 
     return docs.where(batch("text") < threshold)

@@ -27,15 +27,30 @@ def test_nearest_examples_are_exact_and_scores_separate(spark):
     found = {r["doc_id"]: r for r in toxicity.score(docs, index).collect()}
     assert found[1000]["score"] >= 0.7 > 0.3 > found[1001]["score"] and len(found[1000]["neighbours"]) == toxicity.NEIGHBOURS
     dense = np.zeros((len(index.ids), len(index.idf)))
-    for i in range(len(index.ids)):
-        dense[i, index.term[index.start[i]:index.start[i + 1]]] = index.weight[index.start[i]:index.start[i + 1]]
+    for t in range(len(index.idf)):
+        dense[index.example[index.start[t]:index.start[t + 1]], t] = index.weight[index.start[t]:index.start[t + 1]]
     for text in (rows[0][1], rows[8][1] + " you you grumblef"):
         at, w = index.vector(text)
         best = np.sort(dense[:, at] @ w)[::-1][:toxicity.NEIGHBOURS]
-        assert np.allclose(index.nearest(at, w)[1], best[best > 1e-9])
+        assert np.allclose(next(index.nearest([(at, w)]))[1], best[best > 1e-9])
     assert {r["doc_id"] for r in toxicity.drop_toxic(docs, index).collect()} == {1001, 1002}
 
 
+def test_an_example_without_telling_words_finds_itself(spark):
+    rows = [(i, prose(i, 30)) for i in range(200)]
+    index = toxicity.train(frame(spark, [*rows, (900, prose(900, 30)), (901, rows[0][1])]), spark.createDataFrame([(i, int(i == 7)) for i, _ in rows], "doc_id long, toxic int"))
+    found = toxicity.score(frame(spark, [(1000, rows[7][1])]), index).first()
+    assert found["neighbours"][0] == 7 and found["cosines"][0] > 0.9999 and found["score"] >= toxicity.THRESHOLD
+    assert toxicity.drop_toxic(frame(spark, [(1000, rows[7][1])]), index).count() == 0
+
+
+def test_rarity_comes_from_all_documents(spark):
+    docs = frame(spark, [(1, "apple pear"), (2, "apple plum"), (3, "pear"), (4, "pear"), (5, None)])
+    index = toxicity.train(docs, spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int"))
+    at, w = index.vector("pear plum")
+    assert np.allclose(sorted(w / w.max()), [np.log(6 / 3) / np.log(6 / 1), 1])
+
+
 def test_secret_rules():
     # all credentials here are made up
     text = "é Password: 'abcdefghijkl' token=short AKIAABCDEFGHIJKLMN 0123456789abcdef api_key = deadbeefdeadbeef"
