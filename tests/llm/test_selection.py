@@ -57,6 +57,14 @@ def test_licence_phrases_and_notices(spark):
     assert (rows[4]["n_base"], rows[4]["first_word"], rows[4]["score"], rows[5]["n_words"]) == (0, None, 0, 0)
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = [" * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files",
+             "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+             "Released\nunder\n\nthe\nMIT\nLicense", f"released under the\n{prose(1, 30)}\nMIT License", f"{prose(2, 50)}\n// Licensed to you under the Apache\n// License"]
+    rows = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan(frame(spark, list(enumerate(texts)))).collect()}
+    assert rows == {0: (["mit"], 1), 1: (["bsd"], 1), 2: (["mit"], 1), 3: ([], 0), 4: (["apache-2.0"], 1)}
+
+
 def test_notices_match_as_by_brute_force(spark):
     notices = [("a", prose(1, 12)), ("b", prose(2, 20)), ("c", "the river")]
     texts = [f"{prose(i, 15)}\n{notices[i % 3][1]} {prose(-i, i)}" for i in range(40)]
