@@ -3,8 +3,8 @@
 Rules find assigned values, access keys and long hexadecimal strings. The chain
 model learns from the rules' own findings what a secret looks like - token
 shapes, words before it, the kind of file - and tags tokens as beginning, inside
-or outside a secret. A secret holds at least one digit and no white space, so
-only stretches with a digit are decoded; all other tokens are outside.
+or outside a secret. A secret holds no white space and has a least length, so
+every stretch without white space that is long enough is decoded.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
-STRETCH = re.compile(r"(?<!\S)[^\s\d]*+\d\S*")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 HINT = re.compile(r"(?i)pass|secret|token|key|auth|bearer|credential")
 CODE_SIGNS = ("{", "();", "= ", "def ", "#include")
@@ -40,6 +39,7 @@ MAX_TRAINED_TOKENS = 24
 FEATURES = 4096
 STEPS = 300
 MIN_SECRET = 12
+STRETCH = re.compile(rf"(?<!\S)\S{{{MIN_SECRET},}}")
 PLACEHOLDER = "[secret]"
 
 
@@ -85,8 +85,7 @@ def _stretches(text: str) -> Iterator[tuple[int, list[str], list[list[int]]]]:
     file = _file_kind(text)
     for m in STRETCH.finditer(text):
         tokens = TOKEN.findall(m[0])
-        if m.end() - m.start() >= MIN_SECRET:
-            yield m.start(), tokens, _features(tokens, text[max(0, m.start() - LOOK_BACK):m.start()], file)
+        yield m.start(), tokens, _features(tokens, text[max(0, m.start() - LOOK_BACK):m.start()], file)
 
 
 def _examples(text: str) -> Iterator[tuple[tuple, tuple]]:

@@ -75,6 +75,21 @@ def test_the_chain_model_learns_from_the_rules(spark):
     assert [text[s:e] for s, e, _ in secret_scan.all_spans(text, model)] == [hidden]
 
 
+def test_the_chain_model_finds_secrets_without_digits(spark):
+    # all credentials here are made up
+    pick = np.random.default_rng(6)
+
+    def secret():
+        return "".join(pick.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), 20))
+
+    rows = [(i, f"{prose(i, 12)} Notwithstanding incomprehensible password={secret()} internationally {prose(-i, 5)}") for i in range(200)]
+    model = secret_scan.train(frame(spark, rows))
+    hidden = secret()
+    text = f"Authorization: Bearer {hidden} and some incomprehensible words"
+    assert [text[s:e] for s, e, _ in secret_scan.all_spans(text, model)] == [hidden]
+    assert hidden not in secret_scan.redact_documents(frame(spark, [(1, text)]), model).first()["text"]
+
+
 def test_best_tags_equal_those_of_all_sequences():
     from itertools import product
 
