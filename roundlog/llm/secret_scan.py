@@ -35,7 +35,7 @@ CODE_SIGNS = ("{", "();", "= ", "def ", "#include")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LOOK_BACK = 32
 MAX_SAMPLE = 20_000
-MAX_TRAINED_TOKENS = 24
+PIECE_TOKENS = 24
 FEATURES = 4096
 STEPS = 300
 MIN_SECRET = 12
@@ -89,7 +89,7 @@ def _stretches(text: str) -> Iterator[tuple[int, list[str], list[list[int]]]]:
 
 
 def _examples(text: str) -> Iterator[tuple[tuple, tuple]]:
-    """Feature and tag sequences of a text, tagged by the rules.
+    """Feature and tag sequences of a text, tagged by the rules; long stretches come in consecutive pieces.
 
     Stretches with a long plain number are left out: the rules can't tell what it is.
     """
@@ -106,7 +106,8 @@ def _examples(text: str) -> Iterator[tuple[tuple, tuple]]:
             inside = any(s <= at < e for s, e in near)
             tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
             at += len(token)
-        yield tuple(map(tuple, features[:MAX_TRAINED_TOKENS])), tuple(tags[:MAX_TRAINED_TOKENS])
+        for i in range(0, len(tags), PIECE_TOKENS):
+            yield tuple(map(tuple, features[i:i + PIECE_TOKENS])), tuple(tags[i:i + PIECE_TOKENS])
 
 
 def _logsumexp(x: np.ndarray, axis: int) -> np.ndarray:

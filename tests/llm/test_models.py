@@ -90,6 +90,14 @@ def test_the_chain_model_finds_secrets_without_digits(spark):
     assert hidden not in secret_scan.redact_documents(frame(spark, [(1, text)]), model).first()["text"]
 
 
+def test_secrets_far_into_a_stretch_are_learned_from():
+    # the credential is made up
+    text = "https://example.org/" + "a/" * 40 + "?token=abcdefGHIJKL1234"
+    pieces = list(secret_scan._examples(text))
+    assert sum(len(tags) for _, tags in pieces) == len(secret_scan.TOKEN.findall(text))
+    assert [tag for _, tags in pieces for tag in tags][-1] == secret_scan.BEGIN
+
+
 def test_best_tags_equal_those_of_all_sequences():
     from itertools import product
 
