@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlog.llm import decontamination, language, licenses, mixing, ngram_lm, secret_scan, simhash, toxicity, warc
+from roundlog.llm import decontamination, language, licenses, line_dedup, mixing, ngram_lm, secret_scan, simhash, toxicity, warc
 from roundlog.llm.tables import new_folder, read_corpus
 
 ARCHIVED_AT = "2026-01-01T00:00:00Z"
@@ -103,3 +103,9 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ngram_lm.train(docs.where(_fold(7) != 2))
     return ngram_lm.score(docs, model).select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).alias("train_tokens"), "base_score", "score")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of lines it loses because other documents hold them too."""
+    found = line_dedup.dedup_lines(read_corpus(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
