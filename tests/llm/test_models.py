@@ -30,7 +30,7 @@ def test_nearest_examples_are_exact_and_scores_separate(spark):
     for t in range(len(index.idf)):
         dense[index.example[index.start[t]:index.start[t + 1]], t] = index.weight[index.start[t]:index.start[t + 1]]
     for text in (rows[0][1], rows[8][1] + " you you grumblef"):
-        at, w = index.vector(text)
+        at, w = next(index.vectors([text]))
         best = np.sort(dense[:, at] @ w)[::-1][:toxicity.NEIGHBOURS]
         assert np.allclose(next(index.nearest([(at, w)]))[1], best[best > 1e-9])
     assert {r["doc_id"] for r in toxicity.drop_toxic(docs, index).collect()} == {1001, 1002}
@@ -47,7 +47,7 @@ def test_an_example_without_telling_words_finds_itself(spark):
 def test_rarity_comes_from_all_documents(spark):
     docs = frame(spark, [(1, "apple pear"), (2, "apple plum"), (3, "pear"), (4, "pear"), (5, None)])
     index = toxicity.train(docs, spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int"))
-    at, w = index.vector("pear plum")
+    at, w = next(index.vectors(["pear plum"]))
     assert np.allclose(sorted(w / w.max()), [np.log(6 / 3) / np.log(6 / 1), 1])
 
 
@@ -123,7 +123,23 @@ def test_pair_model_is_a_distribution_and_matches_a_plain_count(spark):
     assert math.isclose(row[0]["base_score"], want) and row[0]["score"] > want
 
 
-def test_beginnings_shared_by_several_words_are_terms_of_their_own():
-    terms = toxicity.term_counts("Gardens gardener gardens window")
-    assert terms["gard*"] == 3 and terms["gard*2"] == 1
-    assert "gard*3" not in terms and "wind*2" not in terms
+def _plain_terms(text):
+    found = toxicity.WORD.findall((text or "").lower())
+    terms = Counter(found)
+    for k in toxicity.STEMS:
+        terms.update(w[:k] + "*" for w in found if len(w) > k)
+        shared = Counter(w[:k] for w in set(found) if len(w) > k)
+        terms.update(f"{stem}*{least}" for stem, n in shared.items() for least in toxicity.SHARED_BY if n >= least)
+    return terms
+
+
+def test_terms_equal_a_plain_count():
+    texts = ["Gardens gardener gardens window", None, "", "it's well-known: re-read, RE-READ 3d_model", "Élève élèves ΣΑΣ x1y2", *(prose(i, 200) for i in range(300))]
+    terms = _plain_terms(texts[0])
+    assert terms["gard*"] == 3 and terms["gard*2"] == 1 and "gard*3" not in terms and "wind*2" not in terms
+    for text, (terms, n) in zip(texts, toxicity.TermReader().read(texts), strict=True):
+        want = _plain_terms(text)
+        assert dict(zip(terms.tolist(), n.tolist())) == dict(zip(toxicity.term_keys(want).tolist(), want.values()))
+    vocabulary = np.sort(toxicity.term_keys(["gard*2", "river", "model"]))
+    found = [[int(vocabulary[i]) for i in at] for at, _ in toxicity.TermReader(vocabulary).read(texts[:4])]
+    assert found == [toxicity.term_keys(["gard*2"]).tolist(), [], [], toxicity.term_keys(["model"]).tolist()]
