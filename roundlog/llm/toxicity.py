@@ -34,7 +34,7 @@ SHARED_BY = (2, 3)
 MIN_EVIDENCE = 17.0
 MIN_LIFT = 3.0
 LABEL_WEIGHT = 30.0
-COMMON = 0.1
+COMMON = 0.05
 AT_ONCE = 128
 HELD_TOKENS = 1 << 18
 NEIGHBOURS = 15
@@ -135,7 +135,7 @@ def _save(folder: str, **arrays: np.ndarray) -> None:
 
 @cache
 def _mapped(path: str) -> np.ndarray:
-    return np.load(path, mmap_mode="r")
+    return np.asarray(np.load(path, mmap_mode="r"))  # a plain view, which is much faster to slice
 
 
 @cache
