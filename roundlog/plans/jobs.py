@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from roundlog import schema as S
 from roundlog.operators import (
-    approx, audits, ecology, history, learning, matches, replies, reports, roster, rules, scoring, summaries,
+    approx, audits, careers, ecology, history, learning, matches, ratings, replies, reports, roster, rules, scoring, summaries,
 )
-from roundlog.plans import refresh
+from roundlog.plans import refresh, withdrawal
 from roundlog.plans.layers import RoundLog
 from roundlog.sources import storage
 
@@ -359,6 +359,34 @@ def ecological_tournament(spark, data_dir):
     return ecology.ecological_tournament(ecology.rule_payoffs(log.scored, log.tables.players))
 
 
+def noise_estimate(spark, data_dir):
+    """The rule each player fits best, and how often it deviates from it."""
+    return rules.noise_estimate(_log(spark, data_dir).rounds)
+
+
+def memory_length(spark, data_dir):
+    """How many earlier rounds each player reacts to."""
+    return careers.memory_length(_log(spark, data_dir).rounds)
+
+
+def behaviour_changes(spark, data_dir):
+    """Each player's career, divided where its cooperation changed."""
+    log = _log(spark, data_dir)
+    return careers.behaviour_changes(log.rounds, log.tables.runs)
+
+
+def player_ratings(spark, data_dir):
+    """Players rated by whom they beat, whatever the length of their matches."""
+    return ratings.player_ratings(match_results_by_run(spark, data_dir), os.path.join(_lake(spark, data_dir), "match_pairs"))
+
+
+def leaderboard_intervals(spark, data_dir):
+    """The leaderboard with the ranks each player takes over random halves of the runs."""
+    path = os.path.join(_lake(spark, data_dir), "run_totals")
+    storage.write_table(reports.player_totals(_log(spark, data_dir).scored, by=("run_id",)), path)  # read several times
+    return ratings.leaderboard_intervals(storage.read_table(spark, path))
+
+
 def misread_replies(spark, data_dir):
     """Model replies that state one move but were read as the other, to find faults of the decoder."""
     return replies.misread_replies(_log(spark, data_dir).tables.model_replies)
@@ -441,3 +469,10 @@ def dashboard_refresh(spark, data_dir):
     lake = _lake(spark, data_dir)
     refresh.tournament_refresh(spark, data_dir, lake).collect()
     return refresh.dashboard_refresh(spark, lake)
+
+
+def withdraw_runs(spark, data_dir):
+    """Refresh every layer, then take out the runs played while the model server was off."""
+    lake = _lake(spark, data_dir)
+    refresh.tournament_refresh(spark, data_dir, lake)
+    return withdrawal.withdraw_runs(spark, lake, _log(spark, data_dir).tables.runs.where("NOT ai_enabled"))
