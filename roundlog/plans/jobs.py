@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roundlog import schema as S
 from roundlog.operators import (
-    approx, audits, careers, ecology, history, learning, matches, ratings, replies, reports, roster, rules, scoring, summaries,
+    approx, audits, careers, ecology, exploitation, history, learning, matches, ratings, replies, reports, roster, rules, scoring, summaries,
 )
 from roundlog.plans import refresh, withdrawal
 from roundlog.plans.layers import RoundLog
@@ -380,6 +380,11 @@ def player_ratings(spark, data_dir):
     return ratings.player_ratings(match_results_by_run(spark, data_dir), os.path.join(_lake(spark, data_dir), "match_pairs"))
 
 
+def exploitation_rank(spark, data_dir):
+    """Players scored by whom they exploit, most for exploiting exploiters."""
+    return exploitation.exploitation_rank(_log(spark, data_dir).rounds, os.path.join(_lake(spark, data_dir), "exploitation"))
+
+
 def leaderboard_intervals(spark, data_dir):
     """The leaderboard with the ranks each player takes over random halves of the runs."""
     path = os.path.join(_lake(spark, data_dir), "run_totals")
@@ -414,6 +419,13 @@ def approx_daily_active_players(spark, data_dir):
     return approx.approx_daily_active_players(_log(spark, data_dir).rounds)
 
 
+def activity_sketches(spark, data_dir):
+    """Players and match scores of the last 7 and 28 days, for every day, from stored daily summaries."""
+    path = os.path.join(_lake(spark, data_dir), "daily_summaries")
+    storage.write_table(approx.daily_summaries(_log(spark, data_dir).scored), path)
+    return approx.range_activity(storage.read_table(spark, path))
+
+
 def next_move_model(spark, data_dir):
     """Predicted next move of each decision in later runs, learned from earlier runs."""
     log = _log(spark, data_dir)
