@@ -138,6 +138,10 @@ def _mapped(path: str) -> np.ndarray:
     return np.asarray(np.load(path, mmap_mode="r"))  # a plain view, which is much faster to slice
 
 
+def posting_weights(postings: np.ndarray) -> np.ndarray:
+    return postings.astype("<i8", copy=False).view("<f4")[::2]
+
+
 @cache
 def _reader(folder: str) -> TermReader:
     return TermReader(_mapped(f"{folder}/terms.npy"))
@@ -147,8 +151,9 @@ def _reader(folder: str) -> TermReader:
 class Index:
     """Where the arrays of the examples lie, and the share of label 1 among them.
 
-    Posting lists: term ``t``, of hash ``terms[t]``, is in the examples
-    ``example[start[t]:start[t+1]]`` with the weights ``weight`` of that slice.
+    Posting lists: term ``t``, of hash ``terms[t]``, has one number in
+    ``postings[start[t]:start[t+1]]`` for each example that holds it, with the
+    example in the upper half and its weight, as a 32-bit float, in the lower.
     A common term has a ``column`` in ``rows``, which hold such weights example
     by example; it is -1 for others.
     """
@@ -171,7 +176,7 @@ class Index:
 
     def nearest(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each vector the ``k`` examples of largest positive cosine, ties by position, and their cosines."""
-        column, rows, starts, examples, weights = self.column, self.rows, self.start, self.example, self.weight
+        column, rows, starts, postings = self.column, self.rows, self.start, self.postings
         vectors = iter(vectors)
         while part := list(islice(vectors, AT_ONCE)):
             query = np.zeros((len(part), rows.shape[1] + 1), np.float32)
@@ -181,10 +186,8 @@ class Index:
                 rare = column[at] < 0
                 start, end = starts[at[rare]], starts[at[rare] + 1]
                 if len(start):
-                    lists = [slice(*x) for x in zip(start.tolist(), end.tolist())]
-                    weight = np.concatenate([weights[s] for s in lists])
-                    weight *= np.repeat(w[rare].astype(np.float32), end - start)
-                    cosine = cosine + np.bincount(np.concatenate([examples[s] for s in lists]), weight, len(rows))
+                    found = np.concatenate([postings[s:e] for s, e in zip(start.tolist(), end.tolist())])
+                    cosine = cosine + np.bincount(found >> 32, posting_weights(found) * np.repeat(w[rare].astype(np.float32), end - start), len(rows))
                 least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
                 best = np.flatnonzero(cosine >= max(least - 1e-6, 1e-6))
                 found = np.minimum(cosine[best].astype(float), 1.0).round(6)
@@ -275,12 +278,13 @@ def _write_postings(examples: DataFrame, folder: str) -> None:
         column[often] = np.arange(len(often))
         for i, t in enumerate(often):
             rows[example[start[t]:start[t + 1]], i] = weight[start[t]:start[t + 1]]
-        _save(folder, ids=ids, toxic=toxic, start=start, example=example, weight=weight, column=column, rows=rows)
+        postings = example.astype(np.int64) << 32 | weight.view(np.uint32)
+        _save(folder, ids=ids, toxic=toxic, start=start, postings=postings, column=column, rows=rows)
         yield pd.DataFrame({"n": [len(ids)]})
 
     size = len(_mapped(f"{folder}/idf.npy"))
     none = np.empty(0, np.int64)
-    _save(folder, ids=none, toxic=none, start=np.zeros(size + 1, np.int64), example=none, weight=none, column=np.full(size, -1), rows=np.empty((0, 0)))
+    _save(folder, ids=none, toxic=none, start=np.zeros(size + 1, np.int64), postings=none, column=np.full(size, -1), rows=np.empty((0, 0)))
     rows = examples.mapInPandas(read, "doc_id long, toxic int, at array<int>, n array<int>")
     rows.repartition(1).sortWithinPartitions("doc_id").mapInPandas(write, "n long").collect()
 

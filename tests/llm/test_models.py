@@ -28,7 +28,8 @@ def test_nearest_examples_are_exact_and_scores_separate(spark):
     assert found[1000]["score"] >= 0.7 > 0.3 > found[1001]["score"] and len(found[1000]["neighbours"]) == toxicity.NEIGHBOURS
     dense = np.zeros((len(index.ids), len(index.idf)))
     for t in range(len(index.idf)):
-        dense[index.example[index.start[t]:index.start[t + 1]], t] = index.weight[index.start[t]:index.start[t + 1]]
+        postings = index.postings[index.start[t]:index.start[t + 1]]
+        dense[postings >> 32, t] = toxicity.posting_weights(postings)
     for text in (rows[0][1], rows[8][1] + " you you grumblef"):
         at, w = next(index.vectors([text]))
         best = np.sort(dense[:, at] @ w)[::-1][:toxicity.NEIGHBOURS]
