@@ -25,24 +25,36 @@ CHUNK_CHARS = 1 << 20
 UNKNOWN = "und"
 
 
-def _ngrams(text: str) -> np.ndarray:
-    """Table positions of the byte n-grams of the lower-cased letters and word breaks of a text."""
-    raw = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
-    letter = (raw >= 97) & (raw <= 122) | (raw >= 128)
-    raw = np.where(letter, raw, 32)
-    raw = raw[letter | np.r_[True, letter[:-1]]].astype(np.uint32)
-    code = np.zeros(max(0, len(raw) - NGRAM_BYTES + 1), np.uint32)
-    for i in range(NGRAM_BYTES):
-        code = (code << np.uint32(8)) | raw[i:i + len(code)]
-    return (code * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS)
-
-
-def _counts(text: str) -> np.ndarray:
-    """N-gram counts over the table; long texts are counted in pieces."""
-    total = np.zeros(1 << TABLE_BITS, np.int64)
+def _ngrams(text: str) -> Iterator[np.ndarray]:
+    """Table positions of the byte n-grams of the lower-cased letters and word breaks of a text.
+
+    Long texts come in pieces that together hold every n-gram once. A text of a
+    single letter is padded to one n-gram.
+    """
+    rest = np.array([32], np.uint8)
     for i in range(0, len(text), CHUNK_CHARS):
-        total += np.bincount(_ngrams(text[i:i + CHUNK_CHARS]), minlength=len(total))
-    return total
+        raw = np.frombuffer(text[i:i + CHUNK_CHARS].lower().encode("utf-8", "replace"), np.uint8)
+        raw = np.where((raw >= 97) & (raw <= 122) | (raw >= 128), raw, 32)
+        last = i + CHUNK_CHARS >= len(text)
+        raw = np.r_[rest, raw, np.full(int(last), 32, np.uint8)]
+        raw = raw[(raw != 32) | np.r_[True, raw[:-1] != 32]]
+        if last and 1 < len(raw) < NGRAM_BYTES and i == 0:
+            raw = np.r_[raw, np.full(NGRAM_BYTES - len(raw), 32, np.uint8)]
+        rest = raw[-(NGRAM_BYTES - 1):]
+        code = np.zeros(max(0, len(raw) - NGRAM_BYTES + 1), np.uint32)
+        for k in range(NGRAM_BYTES):
+            code = (code << np.uint32(8)) | raw[k:k + len(code)]
+        yield (code * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS)
+
+
+def _counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a text, by table position, and their counts."""
+    if len(text) <= CHUNK_CHARS:
+        return np.unique(np.concatenate([np.empty(0, np.uint32), *_ngrams(text)]), return_counts=True)
+    total = np.zeros(1 << TABLE_BITS, np.int64)
+    for part in _ngrams(text):
+        total += np.bincount(part, minlength=len(total))
+    return np.flatnonzero(total), total[total > 0]
 
 
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -59,8 +71,8 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             for lang, text in zip(batch["lang"], batch["text"]):
                 if lang not in total:
                     total[lang] = np.zeros(1 << TABLE_BITS, np.int64)
-                for i in range(0, len(text), CHUNK_CHARS):
-                    np.add.at(total[lang], _ngrams(text[i:i + CHUNK_CHARS]), 1)
+                for part in _ngrams(text):
+                    np.add.at(total[lang], part, 1)
         for lang, c in total.items():
             at = np.flatnonzero(c)
             yield pd.DataFrame({"lang": lang, "at": at, "n": c[at]})
@@ -86,11 +98,7 @@ def _fit(p: np.ndarray, n: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, float
 
 def mixture(table: np.ndarray, text: str) -> np.ndarray:
     """Language proportions of a text; languages outside the chosen set get 0."""
-    if len(text) > CHUNK_CHARS:
-        n = _counts(text)
-        at, n = np.flatnonzero(n), n[n > 0]
-    else:
-        at, n = np.unique(_ngrams(text), return_counts=True)
+    at, n = _counts(text)
     out = np.zeros(table.shape[1])
     if not len(at):
         return out

@@ -18,6 +18,17 @@ def test_languages_and_their_shares(spark):
     assert set(found[0]["languages"]) == {"en"} and found[3]["score"] == 0
 
 
+def test_a_single_letter_has_a_language_and_long_texts_lose_no_ngram(spark, monkeypatch):
+    train = spark.createDataFrame([(prose(i, 80, lang), lang) for i in range(20) for lang in ("en", "fr")], "text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict(frame(spark, [(1, "7 x"), (2, "a"), (3, "7 !"), (4, "é")]), language.train(train)).collect()}
+    assert found[3] == "und" and {found[1], found[2], found[4]} <= {"en", "fr"}
+    text = prose(5, 400, "fr") + " - 12 - " + prose(6, 30)
+    whole = language._counts(text)
+    for size in (1, 2, 7, 100):
+        monkeypatch.setattr(language, "CHUNK_CHARS", size)
+        assert all(np.array_equal(a, b) for a, b in zip(language._counts(text), whole))
+
+
 def test_nearest_examples_are_exact_and_scores_separate(spark):
     # "grumblefoo" stands for an insult; it is made up for the test
     rows = [(i, prose(i, 30) + (" you grumblefoos" if i % 4 == 0 else "")) for i in range(400)]
