@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roundlog.llm import decontamination, language, licenses, mixing, ngram_lm, secret_scan, simhash, spotsigs, toxicity
+from roundlog.llm import decontamination, language, licenses, line_dedup, mixing, ngram_lm, periodic_runs, secret_scan, simhash, spotsigs, toxicity
 from tests.llm.corpora import frame, odd_rows
 
 
@@ -27,6 +27,8 @@ OPERATORS = {
     "language model": lambda docs: ngram_lm.score(docs, ngram_lm.train(docs)),
     "licences": licenses.scan,
     "mixing": lambda docs: mixing.mix(docs, {"lang": F.col("lang"), "source": F.col("source")}, {}, 0.5),
+    "repeated lines": line_dedup.dedup_lines,
+    "repeated stretches": periodic_runs.collapse_runs,
     "secrets": lambda docs: secret_scan.scan(docs, secret_scan.train(docs)),
 }
 
