@@ -1,19 +1,22 @@
 """Secret scans: exact patterns, and a linear-chain conditional random field for the rest.
 
 Rules find assigned values, access keys and long hexadecimal strings. The chain
-model learns from the rules' own findings what a secret looks like - token
-shapes, words before it, the kind of file - and tags tokens as beginning, inside
-or outside a secret. A secret holds no white space and has a least length, so
+model learns what a secret looks like - token shapes, words before it, the kind
+of file - from the rules' own findings and from made-up secrets of other kinds
+placed in texts of the corpus. It tags tokens as beginning, inside or outside a
+secret. A secret holds no white space and has a least length, so
 every stretch without white space that is long enough is decoded.
 """
 
 from __future__ import annotations
 
 import ast
+import random
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -30,17 +33,25 @@ KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
+CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])")
 HINT = re.compile(r"(?i)pass|secret|token|key|auth|bearer|credential")
 CODE_SIGNS = ("{", "();", "= ", "def ", "#include")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LOOK_BACK = 32
 MAX_SAMPLE = 20_000
+MADE_UP = 2_000
 PIECE_TOKENS = 24
 FEATURES = 4096
 STEPS = 300
 MIN_SECRET = 12
 STRETCH = re.compile(rf"(?<!\S)\S{{{MIN_SECRET},}}")
 PLACEHOLDER = "[secret]"
+# How secrets that no rule finds stand in texts; training fills in random, made-up ones.
+SETTINGS = ("Authorization: Bearer {}", "https://admin:{}@db.example.org/main", "mysql --password {} --host db", "app password {} for mail",
+            "AccountKey={};Endpoint=core", "aws_secret_access_key = {}", "private key {}", "auth {}", "credentials: admin/{}", "X-Auth: {}",
+            "redis://:{}@cache.example.org", "Server=db;Pwd={};Timeout=5")
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+ALPHABETS = (LETTERS + LETTERS.upper(), LETTERS + "0123456789", LETTERS.upper() + "0123456789", LETTERS + LETTERS.upper() + "0123456789")
 
 
 def rule_spans(text: str) -> list[tuple[int, int, str]]:
@@ -51,12 +62,30 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
     return [(s, e, KINDS[k]) for s, e, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
+class Covered:
+    """The stretches of a text that some of ``spans`` cover, for quick lookups."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.ends) and self.starts[at] < end
+
+
 def _shape(token: str) -> str:
     if not token.isalnum():
         return f"sign {token}" if token in "=:\"'/.-_+" else "sign"
     size = sum(len(token) >= n for n in (2, 6, 12, 16, 24, 40))
     digits, upper, lower = any("0" <= c <= "9" for c in token), token != token.lower(), token != token.upper()
-    return f"{'d' * digits}{'U' * upper}{'l' * lower}{size}"
+    mixed = len(CHANGE.findall(token)) * 5 > len(token)
+    return f"{'d' * digits}{'U' * upper}{'l' * lower}{'m' * mixed}{size}"
 
 
 def _features(tokens: list[str], before: str, file: str) -> list[list[int]]:
@@ -88,22 +117,32 @@ def _stretches(text: str) -> Iterator[tuple[int, list[str], list[list[int]]]]:
         yield m.start(), tokens, _features(tokens, text[max(0, m.start() - LOOK_BACK):m.start()], file)
 
 
-def _examples(text: str) -> Iterator[tuple[tuple, tuple]]:
-    """Feature and tag sequences of a text, tagged by the rules; long stretches come in consecutive pieces.
+def with_made_up_secret(text: str, settings: Sequence[str] = SETTINGS) -> tuple[str, tuple[int, int]]:
+    """``text`` with a random secret in one of ``settings`` put between two of its words, and where it stands; always the same for a text."""
+    pick = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    before, after = pick.choice(settings).split("{}")
+    secret = "".join(pick.choices(pick.choice(ALPHABETS), k=pick.randrange(16, 41)))
+    gap = text.find(" ", pick.randrange(len(text) + 1))
+    at = gap if gap >= 0 else len(text)
+    start = at + 1 + len(before)
+    return f"{text[:at]} {before}{secret}{after} {text[at:]}", (start, start + len(secret))
+
+
+def _examples(text: str, known: Iterable[tuple[int, int]] = ()) -> Iterator[tuple[tuple, tuple]]:
+    """Feature and tag sequences of a text, tagged by the rules and ``known`` secrets; long stretches come in consecutive pieces.
 
     Stretches with a long plain number are left out: the rules can't tell what it is.
     """
-    values = [m.span(2) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
-    values += [(s, e) for s, e, kind in rule_spans(text) if kind != "assign" and not text[s:e].isdecimal()]
-    numbers = [(s, e) for s, e, kind in rule_spans(text) if kind == "hex" and text[s:e].isdecimal()]
+    values = [*known, *(m.span(2) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= MIN_ASSIGNED)]
+    others = [(s, e, text[s:e].isdecimal()) for s, e, kind in rule_spans(text) if kind != "assign"]
+    secrets = Covered(values + [(s, e) for s, e, number in others if not number])
+    numbers = Covered((s, e) for s, e, number in others if number)
     for start, tokens, features in _stretches(text):
-        end = start + sum(map(len, tokens))
-        if any(s < end and e > start for s, e in numbers):
+        if numbers.touches(start, start + sum(map(len, tokens))):
             continue
         tags, at = [], start
-        near = [(s, e) for s, e in values if s < end and e > start]
         for token in tokens:
-            inside = any(s <= at < e for s, e in near)
+            inside = secrets.touches(at, at + 1)
             tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
             at += len(token)
         for i in range(0, len(tags), PIECE_TOKENS):
@@ -147,8 +186,8 @@ def fit(sequences: list[tuple[tuple, tuple, int]]) -> tuple[np.ndarray, np.ndarr
         z = _logsumexp(ahead[:, -1], 1)
         tag = np.exp(ahead + back - z[:, None, None]) * real[..., None]
         pair = np.exp(ahead[:, :-1, :, None] + move + (emit + back)[:, 1:, None, :] - z[:, None, None, None]) * real[:, 1:, None, None]
-        slope = np.zeros_like(w)
-        np.add.at(slope, x, ((gold - tag) * n[:, None, None])[:, :, None, :])
+        missed = np.repeat(((gold - tag) * n[:, None, None]).reshape(-1, 3), x.shape[2], 0)
+        slope = np.stack([np.bincount(x.ravel(), m, FEATURES) for m in missed.T], 1)
         slopes = slope - 1e-4 * w, pairs - np.einsum("nlab,n->ab", pair, n) - 1e-4 * t
         for k, (weights, g) in enumerate(zip((w, t), slopes)):
             moment[0][k] = 0.9 * moment[0][k] + 0.1 * g
@@ -192,23 +231,35 @@ def model_spans(text: str, model: tuple[np.ndarray, np.ndarray]) -> list[tuple[i
 def all_spans(text: str | None, model: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, str]]:
     """The rules' spans and those of the model's that touch none of them, by start."""
     rules = rule_spans(text or "")
-    more = [m for m in model_spans(text or "", model) if not any(s < m[1] and e > m[0] for s, e, _ in rules)]
+    ruled = Covered((s, e) for s, e, _ in rules)
+    more = [m for m in model_spans(text or "", model) if not ruled.touches(m[0], m[1])]
     return sorted(rules + more, key=lambda x: (x[0], (*KINDS, "model").index(x[2])))
 
 
-def train(docs: DataFrame, max_sample: int = MAX_SAMPLE) -> tuple[np.ndarray, np.ndarray]:
+def train(docs: DataFrame, max_sample: int = MAX_SAMPLE, made_up: int = MADE_UP, settings: Sequence[str] = SETTINGS) -> tuple[np.ndarray, np.ndarray]:
     """Fit the chain model on at most ``max_sample`` documents tagged by the rules.
 
-    The documents are read in the tasks; the driver gets the distinct feature
-    and tag sequences with their counts.
+    ``made_up`` of them are read once more with a made-up secret in one of
+    ``settings``. The documents are read in the tasks; the driver gets the
+    distinct feature and tag sequences with their counts.
     """
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter(repr(e) for batch in batches for text in batch["text"] if text for e in _examples(text))
+        seen = Counter()
+        for batch in batches:
+            for text, planted in zip(batch["text"], batch["planted"]):
+                if planted:
+                    text, (start, end) = with_made_up_secret(text, settings)
+                    at = text.rfind(" ", 0, max(0, start - LOOK_BACK)) + 1
+                    seen.update(map(repr, _examples(text[at:end + LOOK_BACK], [(start - at, end - at)])))
+                else:
+                    seen.update(map(repr, _examples(text)))
         if seen:
             yield pd.DataFrame({"example": list(seen), "n": list(seen.values())})
 
-    rows = bounded_sample(docs.select("doc_id", "text"), max_sample).select("text").mapInPandas(collect, "example string, n long")
-    seen = rows.groupBy("example").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "example").limit(max_sample).collect()
+    texts = docs.select("doc_id", "text").where("text <> ''")
+    rows = bounded_sample(texts, max_sample).withColumn("planted", F.lit(False)).union(
+        bounded_sample(texts, made_up).withColumn("planted", F.lit(True))).select("text", "planted")
+    seen = rows.mapInPandas(collect, "example string, n long").groupBy("example").agg(F.sum("n").alias("n")).orderBy("example").collect()
     return fit([(*ast.literal_eval(r["example"]), r["n"]) for r in seen])
 
 

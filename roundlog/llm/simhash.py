@@ -1,17 +1,17 @@
-"""SimHash near-duplicates: 64-bit fingerprints linked exactly through a vantage-point tree.
-
-Fingerprints are spread over shards by their Hamming distance to vantage points.
-By the triangle inequality two fingerprints within ``max_bits`` of each other
-differ by at most ``max_bits`` in their distance to any point, so only
-fingerprints just outside a boundary are copied to the inner side, and every
-close pair meets in at least one shard. Inside a shard the tree goes on in
-memory down to small leaves.
+"""SimHash near-duplicates: 64-bit fingerprints linked exactly through vantage-point trees.
+
+Fingerprints are spread over shards by blocks of their bits, one of which two
+close fingerprints must share. A tree divides each shard by Hamming distance to
+vantage points. By the triangle inequality two fingerprints within ``max_bits``
+of each other differ by at most ``max_bits`` in their distance to any point, so
+only fingerprints just outside a boundary are copied to the inner side. Crowded
+shards are divided as tables, all others in memory down to small leaves.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -27,6 +27,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 SHARD_ROWS = 8192
+CROWDED = 4
 LEAF_ROWS = 128
 CHUNK = 1 << 16
 
@@ -91,25 +92,63 @@ def close_links(fp: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.
             yield at[a], at[b]
 
 
-def _descend(shards: Column, sides: Column) -> Column:
-    """The children of each tree node in ``shards`` on each of ``sides`` (0 inner, 1 outer)."""
-    return F.flatten(F.transform(shards, lambda s: F.transform(sides, lambda side: s * 2 + side)))
+def _blocks(max_bits: int, buckets: int) -> Column:
+    """One bucket for each of ``max_bits + 1`` blocks of bits; close fingerprints agree on a block, so they share a bucket."""
+    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    blocks = [F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
+    return F.array(*(F.pmod(F.xxhash64(block), F.lit(buckets)) * len(blocks) + i for i, block in enumerate(blocks)))
+
+
+def _divide(rows: DataFrame, max_bits: int) -> DataFrame:
+    """Each shard cut in two by the distance to one of its fingerprints; rows near the boundary appear on both sides."""
+    point = rows.groupBy("shard").agg(F.min_by("fingerprint", F.xxhash64("fingerprint", "shard")).alias("point"))
+    far = rows.join(point, "shard").withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point"))))
+    middle = far.groupBy("shard").agg(F.percentile_approx("distance", 0.5).alias("middle"))
+    inner, outer = F.col("distance") <= F.col("middle") + max_bits, F.col("distance") > F.col("middle")
+    sides = F.array_compact(F.array(F.when(inner, F.lit(0)), F.when(outer, F.lit(1))))
+    return far.join(middle, "shard").select("fingerprint", "shard", "size", F.explode(sides).alias("side")).select(
+        "fingerprint", F.xxhash64("shard", "side").alias("shard"), F.col("size").alias("before"))
 
 
 def _shards(nodes: DataFrame, max_bits: int, shard_rows: int) -> DataFrame:
-    """``nodes`` with a column ``shard``; rows near a boundary appear in every shard they may have a partner in."""
+    """``nodes`` with a column ``shard``, in which every close pair meets at least once.
+
+    A table larger than one shard is first spread by blocks of bits, at
+    ``max_bits + 1`` rows a fingerprint whatever its size. Shards that stay
+    crowded, because many fingerprints share a block, are cut by distance until
+    they are small or no cut helps.
+    """
     n = nodes.count()
-    levels = max(0, math.ceil(math.log2(max(1, n) / shard_rows)))
-    points = [r[0] for r in nodes.orderBy(F.xxhash64("fingerprint")).select("fingerprint").limit(levels).collect()]
-    distance = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(p))) for p in points]
-    shard = F.array(F.lit(0).cast("long"))
-    if points:
-        middles = nodes.agg(*(F.percentile_approx(d, 0.5).alias(f"m{i}") for i, d in enumerate(distance))).first()
-        for d, middle in zip(distance, middles):
-            sides = (F.when(d <= middle, F.array(F.lit(0))).when(d > middle + max_bits, F.array(F.lit(1)))
-                     .otherwise(F.array(F.lit(0), F.lit(1))))
-            shard = _descend(shard, sides)
-    return nodes.select("fingerprint", "node", F.explode(shard).alias("shard"))
+    if n <= shard_rows:
+        return nodes.select("fingerprint", F.lit(0).cast("long").alias("shard"))
+    rows = nodes.select("fingerprint", F.explode(_blocks(max_bits, -(-n // shard_rows))).alias("shard"), F.lit(None).cast("long").alias("before"))
+    done = []
+    while True:
+        sizes = rows.groupBy("shard").agg(F.count("*").alias("size"), F.first("before").alias("before"))
+        cut_helps = F.col("before").isNull() | (F.col("size") < 0.9 * F.col("before"))
+        crowded = stored(sizes.where((F.col("size") > CROWDED * shard_rows) & cut_helps).select("shard", "size"), "simhash-crowded")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, [*done, rows]).select("fingerprint", "shard")
+        done.append(rows.join(crowded, "shard", "left_anti").select(*rows.columns))
+        rows = stored(_divide(rows.join(crowded, "shard"), max_bits), "simhash-shards")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, shard_rows: int) -> DataFrame:
+    """``doc_id, text_hash, fingerprint, linked, component_id`` for each row of ``docs``; ``linked`` is the same within a group."""
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _simhash_column(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-nodes")
+
+    def links(shard: pd.DataFrame) -> pd.DataFrame:
+        fp = shard["fingerprint"].to_numpy()
+        pairs = list(close_links(fp.view(np.uint64), max_bits))
+        a, b = (np.concatenate([p[i] for p in pairs]) if pairs else np.empty(0, int) for i in (0, 1))
+        return pd.DataFrame({"a": fp[a], "b": fp[b]}).drop_duplicates()
+
+    edges = stored(_shards(nodes, max_bits, shard_rows).groupBy("shard").applyInPandas(links, "a long, b long"), "simhash-links")
+    linked = stored(nodes.join(connected_components(edges).withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "node", F.coalesce("component", "fingerprint").alias("linked")), "simhash-linked")
+    least = linked.groupBy("linked").agg(F.min("node").alias("component_id"))
+    return prints.join(linked.join(least, "linked"), "fingerprint").select("doc_id", "text_hash", "fingerprint", "linked", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
@@ -121,22 +160,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     NULL or hold no word have fingerprint zero and link like any other. Equal
     fingerprints are merged first, so a large group of copies costs one row.
     """
-    prints = stored(docs.select("doc_id", _simhash_column(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-
-    def links(shard: pd.DataFrame) -> pd.DataFrame:
-        fp, node = shard["fingerprint"].to_numpy().view(np.uint64), shard["node"].to_numpy()
-        pairs = list(close_links(fp, max_bits))
-        a, b = (np.concatenate([p[i] for p in pairs]) if pairs else np.empty(0, int) for i in (0, 1))
-        return pd.DataFrame({"a": node[a], "b": node[b]}).drop_duplicates()
+    return _grouped(docs, shingle_words, max_bits, shard_rows).select("doc_id", "fingerprint", "component_id")
 
-    edges = stored(_shards(nodes, max_bits, shard_rows).groupBy("shard").applyInPandas(links, "a long, b long"), "simhash-links")
-    component = nodes.join(connected_components(edges), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                       shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: one with the smallest ``doc_id``.
 
-def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller ``doc_id``."""
-    extra = near_duplicates(docs, **options).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    Rows are judged by their own text, so where an id repeats with unlike texts
+    each of them may stay for its group. Rows without an id all stay.
+    """
+    rows = _grouped(docs, shingle_words, max_bits, shard_rows).groupBy("doc_id", "text_hash", "linked", "component_id").agg(F.count("*").alias("n"))
+    rows = stored(rows.where("doc_id IS NOT NULL"), "simhash-rows")
+    least = rows.where("doc_id = component_id")
+    repeated = stored(least.groupBy("linked").agg(F.min_by("doc_id", "text_hash").alias("id"), F.min("text_hash").alias("hash"), F.sum("n").alias("n"))
+                      .where("n > 1"), "simhash-repeated-ids")
+    again = least.join(repeated.select("linked"), "linked", "left_semi")
+    extra = rows.where("doc_id <> component_id").unionByName(again).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+
+    def same(other: DataFrame) -> Column:
+        return (docs["doc_id"] == other["id"]) & (F.xxhash64(docs["text"]) == other["hash"])
+
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(extra, same(extra), "left_anti").union(once)

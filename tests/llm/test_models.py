@@ -1,6 +1,7 @@
 """Language, toxicity, secret and n-gram models on small made-up corpora."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -102,6 +103,27 @@ def test_the_chain_model_finds_secrets_without_digits(spark):
     assert hidden not in secret_scan.redact_documents(frame(spark, [(1, text)]), model).first()["text"]
 
 
+def test_kinds_of_secrets_left_out_of_training_are_found(spark):
+    docs = frame(spark, [(i, f"{prose(i, 60)} Notwithstanding https://example.org/river/bridge-{i}.html {prose(-i, 60)}") for i in range(400)])
+    for kind in range(0, len(secret_scan.SETTINGS), 4):
+        left_out = secret_scan.SETTINGS[kind:kind + 1]
+        model = secret_scan.train(docs, settings=[s for s in secret_scan.SETTINGS if s not in left_out])
+        texts = [prose(i, 80) for i in range(1000, 1200)]
+        assert not any(secret_scan.all_spans(t, model) for t in texts)
+        made_up = [secret_scan.with_made_up_secret(t, left_out) for t in texts]
+        found = sum(any(s <= start and e >= end for s, e, _ in secret_scan.all_spans(t, model)) for t, (start, end) in made_up)
+        assert found >= 0.9 * len(texts), left_out
+
+
+def test_lookup_of_covered_stretches():
+    pick = random.Random(2)
+    spans = [(s, s + pick.randrange(1, 9)) for s in pick.sample(range(300), 40)]
+    covered = secret_scan.Covered(spans)
+    for start in range(310):
+        for end in (start + 1, start + 5):
+            assert covered.touches(start, end) == any(s < end and e > start for s, e in spans)
+
+
 def test_secrets_far_into_a_stretch_are_learned_from():
     # the credential is made up
     text = "https://example.org/" + "a/" * 40 + "?token=abcdefGHIJKL1234"

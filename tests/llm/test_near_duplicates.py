@@ -58,6 +58,31 @@ def test_near_duplicates_across_many_shards(spark):
     assert kept.columns == docs.columns and kept.count() == found["component_id"].nunique()
 
 
+def test_crowded_blocks_are_divided_without_losing_links(spark):
+    pick = random.Random(5)
+    # most fingerprints share their upper 22 bits, so one block can't tell them apart
+    fp = {pick.getrandbits(42) for _ in range(900)} | {pick.getrandbits(64) - (1 << 63) for _ in range(200)}
+    fp |= {f ^ (1 << pick.randrange(63)) for f in pick.sample(sorted(fp), 200)}
+    shards = simhash._shards(spark.createDataFrame([(f,) for f in fp], "fingerprint long"), 2, 32).toPandas()
+    held = shards.groupby("fingerprint")["shard"].agg(set)
+    close = [(a, b) for a, b in combinations(fp, 2) if (a % 2**64 ^ b % 2**64).bit_count() <= 2]
+    assert len(close) >= 200 and all(held[a] & held[b] for a, b in close)
+    assert shards["shard"].value_counts().max() <= simhash.CROWDED * 32
+
+
+def test_copies_per_fingerprint_do_not_grow_with_the_table(spark):
+    table = spark.range(40_000).select(F.xxhash64("id").alias("fingerprint"))
+    assert [simhash._shards(table.limit(n), 2, 64).count() for n in (5_000, 40_000)] == [15_000, 120_000]
+
+
+def test_rows_are_kept_by_their_own_text(spark):
+    one, two = prose(1, 60), prose(2, 60)
+    docs = frame(spark, [(1, one), (2, one), (2, two), (2, two), (3, two), (None, one), (4, None), (4, "")])
+    kept = simhash.keep_one_per_group(docs).select("doc_id", "text").collect()
+    assert sorted((r for r in map(tuple, kept) if r[0] != 4), key=str) == sorted([(1, one), (2, two), (None, one)], key=str)
+    assert len(kept) == 4
+
+
 def test_spot_signature_join_finds_every_similar_pair(spark):
     texts = [f"{prose(i, 120)} {prose(99, 30)}" for i in range(25)]
     texts += [t.replace("river", "brook", 1) for t in texts[:12]] + [" ".join(t.split()[:144]) for t in texts[:12]] + texts[:3]
