@@ -9,12 +9,20 @@ would silently fill a missing column with NULL.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from functools import partial
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from roundlog import schema as S
 
 
+MAX_CHECK_TASKS = 256
+
+
 class MissingColumnError(ValueError):
     """An input file lacks a column the engine needs."""
 
@@ -24,15 +32,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def check_columns(spark: SparkSession, path: str, name: str) -> None:
-    """Fail when a required column of ``name`` is absent from the files at ``path``.
+    """Fail when any file at ``path`` lacks a required column of ``name``.
 
-    Only the Parquet footers are read; schema merging makes a column missing
-    from any one file of a folder visible as well.
+    Only Parquet footers are read, those of a folder with several files in
+    tasks. Columns may also come from folder names such as ``run_id=7``.
     """
-    found = set(spark.read.option("mergeSchema", "true").parquet(path).columns)
-    missing = [c for c in S.REQUIRED[name] if c not in found]
+    data = spark.read.parquet(path)
+    required, files = set(S.REQUIRED[name]), data.inputFiles()
+    missing = required - set(data.columns)
+    if not missing and len(files) > 1:
+        listed = spark.createDataFrame(pd.DataFrame({"file": files})).repartition(min(len(files), MAX_CHECK_TASKS))
+        lacking = listed.mapInPandas(partial(_missing_columns, required), "file string, missing array<string>")
+        found = lacking.orderBy("file").first()
+        if found:
+            path, missing = found
     if missing:
-        raise MissingColumnError(f"{name} at {path} lacks required columns {missing}")
+        raise MissingColumnError(f"{name} at {path} lacks required columns {sorted(missing)}")
+
+
+def _missing_columns(required: set[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for file in batch["file"]:
+            files, place = fs.FileSystem.from_uri(file)
+            with files.open_input_file(place) as f:
+                held = {*pq.read_schema(f).names, *(part.split("=")[0] for part in file.split("/") if "=" in part)}
+            if not required <= held:
+                rows.append((file, sorted(required - held)))
+        yield pd.DataFrame(rows, columns=["file", "missing"])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:

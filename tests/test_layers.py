@@ -6,7 +6,9 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from roundlog import schema as S
 from roundlog.plans import jobs, refresh
+from roundlog.sources import tables
 from roundlog.streaming import rounds
 from tests.builders import PAYOFF_ROWS, T0, round_rows, write_folder
 from tests.conftest import data_dir
@@ -128,3 +130,21 @@ def test_deliveries_in_any_order_and_twice_give_one_store(spark, tmp_path):
             refresh.upsert_runs(spark, parts[i], folder, str(tmp_path / name))
         sizes = {r["run_id"]: r["n_rows"] for r in refresh.stored_run_sizes(spark, str(tmp_path / name)).collect()}
         assert sizes == {"r1": 4, "r2": 2}
+
+
+def test_a_column_missing_from_one_of_several_files_is_noticed(spark, tmp_path):
+    log = round_rows("r1", "a", "b", [("C", "C"), ("D", "C")])
+    folder = write_folder(spark, str(tmp_path / "some data"), log, ["a", "b"])
+    path = tables.table_path(folder, "game_rounds")
+    more = spark.createDataFrame(round_rows("r 2", "a", "b", [("C", "D")]), S.GAME_ROUNDS)
+    more.write.mode("append").parquet(path)
+    assert jobs.clean_moves(spark, folder).count() == 3
+    more.drop("move_2").write.mode("append").parquet(path)
+    with pytest.raises(tables.MissingColumnError, match="move_2"):
+        jobs.clean_moves(spark, folder)
+
+
+def test_columns_may_come_from_folder_names(spark, tmp_path):
+    log = spark.createDataFrame([r for run in ("r 1", "r2") for r in round_rows(run, "a", "b", [("C", "C")])], S.GAME_ROUNDS)
+    log.write.partitionBy("run_id").parquet(tables.table_path(str(tmp_path), "game_rounds"))
+    assert {r["run_id"] for r in tables.read_table(spark, str(tmp_path), "game_rounds").collect()} == {"r 1", "r2"}
