@@ -75,10 +75,13 @@ def write_bronze_runs(raw: DataFrame, tables: Tables, lake: Lake, whole: bool =
     """Quarantine the invalid rows of ``raw`` and write the bronze rows of its runs.
 
     Only the runs present in ``raw`` are replaced, in both layers, unless
-    ``raw`` is the ``whole`` log.
+    ``raw`` is the ``whole`` log. Otherwise ``raw`` may hold rows that were
+    delivered several times, and the quarantine gets them once.
     """
     flagged = cleaning.flag_rounds(raw, tables.players)
-    storage.write_runs(flagged.where(F.col("reason").isNotNull()), lake.quarantine, whole=whole)
+    failed = flagged.where(F.col("reason").isNotNull())
+    # a run's rows are gathered first, or every task would write a file for every run
+    storage.write_runs((failed if whole else failed.distinct()).hint("rebalance", "run_id"), lake.quarantine, whole=whole)
     valid = flagged.where(F.col("reason").isNull()).select(*cleaning.RAW_COLUMNS)
     bronze = scoring.to_bronze(
         cleaning.resolve(valid, keep_source=False), tables.payoffs, tables.runs, tables.run_roster, by_range=True
@@ -105,14 +108,13 @@ def upsert_runs(spark: SparkSession, delivery: DataFrame, data_dir: str, lake_di
     """
     lake = Lake(lake_dir)
     tables = Tables(spark, data_dir)
-    rows = delivery.select(*cleaning.RAW_COLUMNS).distinct()
+    rows = delivery.select(*cleaning.RAW_COLUMNS)
     content = rows.agg(F.sum(F.xxhash64(*cleaning.RAW_COLUMNS).cast("decimal(38,0)")), F.collect_set("run_id")).first()
     if content[0] is None:
         return
-    named = rows.repartitionByRange(*S.MATCH_KEY).withColumn("delivery", F.lit(f"d{content[0]}"))
-    storage.write_runs(named, lake.landing, part="delivery")
+    storage.write_batch(rows, lake.landing, f"d{content[0]}", part="delivery")
     landed = storage.read_runs(spark, lake.landing, S.GAME_ROUNDS).where(F.col("run_id").isin(content[1]))
-    write_bronze_runs(landed.distinct(), tables, lake)
+    write_bronze_runs(landed, tables, lake)
 
 
 def stored_run_sizes(spark: SparkSession, lake_dir: str) -> DataFrame:

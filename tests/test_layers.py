@@ -148,3 +148,33 @@ def test_columns_may_come_from_folder_names(spark, tmp_path):
     log = spark.createDataFrame([r for run in ("r 1", "r2") for r in round_rows(run, "a", "b", [("C", "C")])], S.GAME_ROUNDS)
     log.write.partitionBy("run_id").parquet(tables.table_path(str(tmp_path), "game_rounds"))
     assert {r["run_id"] for r in tables.read_table(spark, str(tmp_path), "game_rounds").collect()} == {"r 1", "r2"}
+
+
+def _log_of_many_runs(spark, folder):
+    """Twenty runs, each with a round that was never valid, dealt over six files."""
+    # the lower-case moves are made up for the test
+    log = [row for r in range(20) for row in round_rows(f"r{r}", "a", "b", [("C", "D")] * 5 + [("c", "D")] * 6)]
+    write_folder(spark, folder, log, ["a", "b"])
+    path = os.path.join(folder, "game_rounds.parquet")
+    schema = spark.read.parquet(path).schema
+    spark.createDataFrame(log, schema).repartition(6).write.mode("overwrite").parquet(path)
+    return path
+
+
+def test_quarantine_has_one_file_per_run_however_many_files_the_log_has(spark, tmp_path):
+    folder, lake = str(tmp_path / "data"), str(tmp_path / "lake")
+    _log_of_many_runs(spark, folder)
+    refresh.ingest_bronze(spark, folder, lake)
+    stored = refresh.Lake(lake).quarantine
+    assert len(_files(stored)) == 20 and spark.read.parquet(stored).count() == 120
+
+
+def test_a_delivery_lands_in_few_files_however_many_runs_it_has(spark, tmp_path):
+    folder, lake = str(tmp_path / "data"), str(tmp_path / "lake")
+    raw = spark.read.parquet(_log_of_many_runs(spark, folder))
+    for _ in range(2):
+        refresh.upsert_runs(spark, raw, folder, lake)
+    stored = refresh.Lake(lake)
+    assert len(_files(stored.landing)) <= 6
+    assert spark.read.parquet(stored.quarantine).count() == 120
+    assert {tuple(r)[1:] for r in refresh.stored_run_sizes(spark, lake).collect()} == {(5, 1, 5)}
