@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from roundlog import schema as S
 from roundlog.plans import jobs, refresh
 from roundlog.sources import tables
-from roundlog.streaming import rounds
+from roundlog.streaming import rounds, sessions
 from tests.builders import PAYOFF_ROWS, T0, round_rows, write_folder
 from tests.conftest import data_dir
 
@@ -178,3 +178,10 @@ def test_a_delivery_lands_in_few_files_however_many_runs_it_has(spark, tmp_path)
     assert len(_files(stored.landing)) <= 6
     assert spark.read.parquet(stored.quarantine).count() == 120
     assert {tuple(r)[1:] for r in refresh.stored_run_sizes(spark, lake).collect()} == {(5, 1, 5)}
+
+
+def test_sessions_are_stored_in_few_files_however_many_runs_there_are(spark, tmp_path):
+    source, lake = _log_of_many_runs(spark, str(tmp_path / "data")), str(tmp_path / "lake")
+    sessions.follow_sessions(spark, source, lake)
+    assert len(_files(os.path.join(lake, "session_rows"))) <= 6
+    assert sum(r["n_rows"] for r in sessions.stored_sessions(spark, lake).collect()) == 220
