@@ -180,6 +180,16 @@ def test_a_delivery_lands_in_few_files_however_many_runs_it_has(spark, tmp_path)
     assert {tuple(r)[1:] for r in refresh.stored_run_sizes(spark, lake).collect()} == {(5, 1, 5)}
 
 
+def test_a_stream_batch_writes_few_files_however_many_runs_it_has(spark, tmp_path):
+    folder, lake = str(tmp_path / "data"), str(tmp_path / "lake")
+    source = _log_of_many_runs(spark, folder)
+    rounds.ingest_stream(spark, source, folder, lake)
+    stored = rounds.StreamLake(lake)
+    for path in (stored.rounds, stored.quarantine):
+        assert len(_files(path)) <= 6
+    assert {tuple(r)[1:3] + (r["n_quarantined"],) for r in rounds.live_run_progress(spark, lake).collect()} == {(5, 1, 6)}
+
+
 def test_sessions_are_stored_in_few_files_however_many_runs_there_are(spark, tmp_path):
     source, lake = _log_of_many_runs(spark, str(tmp_path / "data")), str(tmp_path / "lake")
     sessions.follow_sessions(spark, source, lake)
