@@ -80,7 +80,7 @@ def behaviour_changes(clean: DataFrame, runs: DataFrame) -> DataFrame:
     A task handles whole careers, of one number per run.
     """
     started = runs.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
-    shares = decisions(clean, cluster=False).groupBy("player", "run_id").agg(
+    shares = decisions(clean).groupBy("player", "run_id").agg(
         (count_if(F.col("move") == "C") / F.count("*")).alias("share")).join(started, "run_id")
 
     def divide(career: pd.DataFrame) -> pd.DataFrame:

@@ -18,7 +18,7 @@ def exploits(clean: DataFrame) -> DataFrame:
     """``player, victim, gain``: in how many more rounds the player defected against cooperation than the reverse."""
     swap = F.when(F.col("move") != F.col("opp_move"), F.when(F.col("move") == "D", 1).otherwise(-1)).otherwise(0)
     opponent = F.when(F.col("seat") == 1, F.col("player_2")).otherwise(F.col("player_1"))
-    return decisions(clean, cluster=False).groupBy("player", opponent.alias("victim")).agg(F.sum(swap).alias("gain"))
+    return decisions(clean).groupBy("player", opponent.alias("victim")).agg(F.sum(swap).alias("gain"))
 
 
 def exploitation_rank(clean: DataFrame, folder: str) -> DataFrame:

@@ -66,3 +66,11 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert "leaderboard" in names and "tournament_refresh" in names
     main(["run", "top_players", "--input", data_dir("sf0.001"), "--show", "1"])
     assert "rank" in capsys.readouterr().out
+
+
+def test_rounds_are_shuffled_once_for_merging_copies_and_for_work_per_match(spark):
+    folder = data_dir("sf0.001")
+    for job in (jobs.first_defections, jobs.rule_expected_moves, jobs.recent_history, jobs.round_gaps):
+        plan = _plan(job(spark, folder))
+        names = plan.count("Exchange hashpartitioning(player#")  # of the register, not of the rounds
+        assert plan.count("Exchange hashpartitioning(") - names == 1
