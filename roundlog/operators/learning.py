@@ -59,17 +59,21 @@ def next_move_model(clean: DataFrame, runs: DataFrame, split: dt.datetime = DEFA
     Each estimate blends the context's own rows with the one before, so a
     context with few or no rows leaves it nearly as it was. An even chance
     gives the opponent's previous move.
+
+    The chances are worked out on one row per player and context, so the
+    decisions themselves are counted once and joined once.
     """
     feats = decision_features(clean).where(F.col("prev_own").isNotNull()).join(split_runs(runs, split), "run_id")
-    train = feats.where(F.col("is_train"))
-    scored = feats.where(~F.col("is_train")).withColumn("_likely", F.lit(0.5))
-    for keys in CONTEXT_LEVELS:
-        table = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), count_if(F.col("move") == "C").alias("_c"))
-        if "player" not in keys:
-            table = F.broadcast(table)  # moves and flags only: at most 24 rows
-        n, c = F.coalesce("_n", F.lit(0)), F.coalesce("_c", F.lit(0))
-        scored = scored.join(table, list(keys), "left").withColumn(
-            "_likely", (c + F.col("_likely") * PRIOR_ROWS) / (n + PRIOR_ROWS)).drop("_n", "_c")
+    context = list(CONTEXT_LEVELS[-1])
+    train = F.col("is_train")
+    counts = feats.groupBy(*context).agg(count_if(train).alias("n"), count_if(train & (F.col("move") == "C")).alias("c"))
+    blend = lambda n, c: (F.col(c) + F.col("_likely") * PRIOR_ROWS) / (F.col(n) + PRIOR_ROWS)
+    chances = counts.withColumn("_likely", F.lit(0.5))
+    for keys in CONTEXT_LEVELS[:-1]:
+        table = counts.groupBy(*keys).agg(F.sum("n").alias("_n"), F.sum("c").alias("_c"))
+        chances = chances.join(table, list(keys)).withColumn("_likely", blend("_n", "_c")).drop("_n", "_c")
+    chances = chances.select(*context, blend("n", "c").alias("_likely"))
+    scored = feats.where(~train).join(chances, context)
     predicted = F.when(F.col("_likely") > 0.5, "C").when(F.col("_likely") < 0.5, "D").otherwise(F.col("prev_opp"))
     return scored.select(*DECISION_KEY, predicted.alias("predicted_move"))
 

@@ -74,3 +74,9 @@ def test_rounds_are_shuffled_once_for_merging_copies_and_for_work_per_match(spar
         plan = _plan(job(spark, folder))
         names = plan.count("Exchange hashpartitioning(player#")  # of the register, not of the rounds
         assert plan.count("Exchange hashpartitioning(") - names == 1
+
+
+def test_next_move_model_joins_its_decisions_with_their_chances_once(spark):
+    plan = _plan(jobs.next_move_model(spark, data_dir("sf0.001")))
+    above = plan[:plan.index("Generate inline")]
+    assert above.count("Join") == 2  # with the chances and with the runs
