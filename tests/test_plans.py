@@ -80,3 +80,8 @@ def test_next_move_model_joins_its_decisions_with_their_chances_once(spark):
     plan = _plan(jobs.next_move_model(spark, data_dir("sf0.001")))
     above = plan[:plan.index("Generate inline")]
     assert above.count("Join") == 2  # with the chances and with the runs
+
+
+def test_payoff_grid_reads_stored_cells_not_the_log_again(spark):
+    plan = _plan(jobs.payoff_grid(spark, data_dir("sf0.001")))
+    assert "payoff_cells" in plan and "round_no" not in plan
