@@ -101,14 +101,15 @@ def match_label_collisions(raw: DataFrame) -> DataFrame:
 def late_rows(raw: DataFrame) -> DataFrame:
     """Per file, rows logged after a higher round of the same match and file, and the worst lag.
 
-    Copies of a row are first merged with their count (inside each scan task),
-    so a row logged many times does not swell one window partition. For each
+    Copies of a row are first merged with their count, so a row logged many
+    times does not swell one window partition. For each
     distinct (round, logged_at), the smallest logged_at among strictly higher
     rounds of its match in the file comes from a running minimum over rounds
     in descending order (a range frame on -round_no).
     """
     key = ["src_file", *MATCH_KEY]
-    distinct_rows = raw.groupBy(*key, "round_no", "logged_at").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = raw.select(*key, "round_no", "logged_at").repartition(*key)  # serves the grouping and the window
+    distinct_rows = rows.groupBy(*key, "round_no", "logged_at").agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*key).orderBy(-F.col("round_no")).rangeBetween(Window.unboundedPreceding, -1)
     rows = distinct_rows.withColumn("_later_min", F.min("logged_at").over(w))
     late = F.col("_later_min") < F.col("logged_at")

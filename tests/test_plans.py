@@ -85,3 +85,8 @@ def test_next_move_model_joins_its_decisions_with_their_chances_once(spark):
 def test_payoff_grid_reads_stored_cells_not_the_log_again(spark):
     plan = _plan(jobs.payoff_grid(spark, data_dir("sf0.001")))
     assert "payoff_cells" in plan and "round_no" not in plan
+
+
+def test_late_rows_shuffles_the_log_once(spark):
+    plan = _plan(jobs.late_rows(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(") == 2  # the log, then its sums per file
