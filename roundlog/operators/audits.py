@@ -68,6 +68,7 @@ def file_quality(flagged: DataFrame) -> DataFrame:
     )
     distinct_valid = (
         flagged.where(F.col("reason").isNull())
+        .repartition(*MATCH_KEY)  # serves the grouping and the window
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )

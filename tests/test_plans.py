@@ -90,3 +90,9 @@ def test_payoff_grid_reads_stored_cells_not_the_log_again(spark):
 def test_late_rows_shuffles_the_log_once(spark):
     plan = _plan(jobs.late_rows(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning(") == 2  # the log, then its sums per file
+
+
+def test_file_quality_shuffles_the_log_once(spark):
+    plan = _plan(jobs.file_quality(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(run_id#") == 1
+    assert "Exchange hashpartitioning(src_file#" in plan
