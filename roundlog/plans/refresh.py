@@ -84,7 +84,8 @@ def write_bronze_runs(raw: DataFrame, tables: Tables, lake: Lake, whole: bool =
     storage.write_runs((failed if whole else failed.distinct()).hint("rebalance", "run_id"), lake.quarantine, whole=whole)
     valid = flagged.where(F.col("reason").isNull()).select(*cleaning.RAW_COLUMNS)
     bronze = scoring.to_bronze(
-        cleaning.resolve(valid, keep_source=False, by_range=True), tables.payoffs, tables.runs, tables.run_roster
+        cleaning.resolve(valid, keep_source=False, by_range=True, n_rows=raw.count()),
+        tables.payoffs, tables.runs, tables.run_roster,
     )
     storage.write_runs(bronze, lake.bronze, whole=whole)
 
@@ -137,7 +138,7 @@ def refresh_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rebuild the eight gold tables from silver, register them as views, report their sizes."""
     lake = Lake(lake_dir)
     silver = read_silver(spark, lake)
-    tables = reports.gold_tables(silver)
+    tables = reports.gold_tables(silver, silver.count())
     write_concurrently({lake.gold(name): df for name, df in tables.items()})
     for name in tables:
         storage.read_table(spark, lake.gold(name)).createOrReplaceTempView(name)

@@ -7,7 +7,9 @@ import os
 
 import pyarrow.parquet as pq
 
+from roundlog.operators import cleaning
 from roundlog.plans import jobs
+from tests.builders import round_rows, write_folder
 from tests.conftest import data_dir
 
 
@@ -96,3 +98,17 @@ def test_file_quality_shuffles_the_log_once(spark):
     plan = _plan(jobs.file_quality(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning(run_id#") == 1
     assert "Exchange hashpartitioning(src_file#" in plan
+
+
+def test_a_long_log_is_spread_over_tasks_that_can_sort_their_share(spark, tmp_path, monkeypatch):
+    """Partitions follow the number of rows, not their compressed size, and the reports stay the same."""
+    matches = [round_rows(f"r{i}", "a", "b", [("C", "D"), ("D", "D"), ("C", "C")] * 5) for i in range(20)]
+    folder = write_folder(spark, str(tmp_path / "in"), [row for match in matches for row in match], ["a", "b"])
+    clean, detail = sorted(jobs.clean_moves(spark, folder).collect()), jobs.round_detail(spark, folder).collect()
+    monkeypatch.setattr(cleaning, "ROUNDS_PER_TASK", 20)
+    assert ", 15), REPARTITION_BY_NUM" in _plan(jobs.clean_moves(spark, folder))
+    assert sorted(jobs.clean_moves(spark, folder).collect()) == clean
+    spread = jobs.round_detail(spark, folder)
+    assert ", 15), REPARTITION_BY_NUM" in _plan(spread).split("rangepartitioning(match_id")[1]
+    keys = [(r["match_id"], r["round_no"], r["player_1"]) for r in spread.collect()]
+    assert keys == sorted(keys) and sorted(spread.collect()) == sorted(detail)
