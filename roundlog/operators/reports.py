@@ -198,11 +198,18 @@ def head_to_head(rounds: DataFrame) -> DataFrame:
 
 
 def head_to_head_pooled(rounds: DataFrame) -> DataFrame:
-    """Mean payoff of each player against each opponent over all meetings in either seat."""
+    """Mean payoff of each player against each opponent over all meetings in either seat.
+
+    The rounds of a pairing are summed first, so the two seats are mirrored per pairing, not per round.
+    """
+    pairs = rounds.groupBy("player_1", "player_2").agg(
+        F.sum("payoff_1").alias("_s1"), F.sum("payoff_2").alias("_s2"), F.count(F.lit(1)).alias("_n")
+    )
+    side = lambda p, o, s: F.struct(F.col(p).alias("player"), F.col(o).alias("opponent"), F.col(s).alias("_s"), "_n")
     return (
-        seats(rounds, keep=())
+        pairs.select(F.inline(F.array(side("player_1", "player_2", "_s1"), side("player_2", "player_1", "_s2"))))
         .groupBy("player", "opponent")
-        .agg(F.count(F.lit(1)).alias("n_rounds"), r2(F.avg("payoff")).alias("mean_payoff"))
+        .agg(F.sum("_n").alias("n_rounds"), r2(ratio(F.sum("_s"), F.sum("_n"))).alias("mean_payoff"))
         .orderBy("player", "opponent")
     )
 

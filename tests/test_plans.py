@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from roundlog.operators import cleaning
+from roundlog.operators import cleaning, reports
 from roundlog.plans import jobs
 from tests.builders import round_rows, write_folder
 from tests.conftest import data_dir
@@ -112,3 +112,12 @@ def test_a_long_log_is_spread_over_tasks_that_can_sort_their_share(spark, tmp_pa
     assert ", 15), REPARTITION_BY_NUM" in _plan(spread).split("rangepartitioning(match_id")[1]
     keys = [(r["match_id"], r["round_no"], r["player_1"]) for r in spread.collect()]
     assert keys == sorted(keys) and sorted(spread.collect()) == sorted(detail)
+
+
+def test_pooled_head_to_head_mirrors_pairings_not_rounds(spark):
+    scored = spark.createDataFrame(
+        [("a", "b", 3, 3), ("a", "b", 0, 5), ("b", "a", 5, 0)], "player_1 string, player_2 string, payoff_1 long, payoff_2 long")
+    report = reports.head_to_head_pooled(scored)
+    below = _plan(report).split("Generate")[1]  # what happens before the seats are mirrored
+    assert "HashAggregate" in below
+    assert [tuple(r) for r in report.collect()] == [("a", "b", 3, 1.0), ("b", "a", 3, 4.33)]
