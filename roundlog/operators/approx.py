@@ -49,13 +49,13 @@ def daily_summaries(scored: DataFrame) -> DataFrame:
     """One row per day with clean rounds: sketches of its players and of the scores of the matches that ended on it.
 
     ``scored`` holds clean rounds with payoffs. The size of a row doesn't depend
-    on the number of rounds, and rows of several days can be merged.
+    on the number of rounds, and rows of several days can be merged. Rounds are
+    summed per match and day first, so sketches take names per match, not per round.
     """
-    day = F.to_date("logged_at").alias("day")
-    names = scored.select(day, F.explode(F.array("player_1", "player_2")).alias("player"))
+    match_days = scored.groupBy(*MATCH_KEY, F.to_date("logged_at").alias("day")).agg(F.sum("payoff_1").alias("a"), F.sum("payoff_2").alias("b"))
+    names = match_days.select("day", F.explode(F.array("player_1", "player_2")).alias("player")).distinct()
     players = names.groupBy("day").agg(F.hll_sketch_agg("player", PLAYER_BITS).alias("players"))
-    matches = scored.groupBy(*MATCH_KEY).agg(F.to_date(F.max("logged_at")).alias("day"), F.sum("payoff_1").cast("long").alias("a"),
-                                                F.sum("payoff_2").cast("long").alias("b"))
+    matches = match_days.groupBy(*MATCH_KEY).agg(F.max("day").alias("day"), *(F.sum(c).cast("long").alias(c) for c in ("a", "b")))
     scores = matches.select("day", F.explode(F.array("a", "b")).alias("score")).groupBy("day").agg(
         F.count("*").alias("n_scores"), F.kll_sketch_agg_bigint("score", SCORE_SIZE).alias("scores"))
     return players.join(scores, "day", "left")

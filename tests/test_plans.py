@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from roundlog.operators import cleaning, reports
+from roundlog.operators import approx, cleaning, reports
 from roundlog.plans import jobs
 from tests.builders import round_rows, write_folder
 from tests.conftest import data_dir
@@ -121,3 +121,10 @@ def test_pooled_head_to_head_mirrors_pairings_not_rounds(spark):
     below = _plan(report).split("Generate")[1]  # what happens before the seats are mirrored
     assert "HashAggregate" in below
     assert [tuple(r) for r in report.collect()] == [("a", "b", 3, 1.0), ("b", "a", 3, 4.33)]
+
+
+def test_daily_summaries_sketch_names_and_scores_per_match_not_per_round(spark):
+    scored = spark.createDataFrame(
+        [], "run_id string, player_1 string, player_2 string, logged_at timestamp_ntz, payoff_1 long, payoff_2 long")
+    below = _plan(approx.daily_summaries(scored)).split("Generate explode")[1:]  # what happens before names and scores are unfolded
+    assert len(below) == 2 and all(plan.index("HashAggregate") < plan.index("Scan") for plan in below)
