@@ -128,3 +128,8 @@ def test_daily_summaries_sketch_names_and_scores_per_match_not_per_round(spark):
         [], "run_id string, player_1 string, player_2 string, logged_at timestamp_ntz, payoff_1 long, payoff_2 long")
     below = _plan(approx.daily_summaries(scored)).split("Generate explode")[1:]  # what happens before names and scores are unfolded
     assert len(below) == 2 and all(plan.index("HashAggregate") < plan.index("Scan") for plan in below)
+
+
+def test_rules_are_applied_without_sorting_the_two_decisions_of_each_round(spark):
+    for job in (jobs.rule_expected_moves, jobs.extended_rule_agreement, jobs.noise_estimate):
+        assert _plan(job(spark, data_dir("sf0.001"))).count("- Sort [run_id#") == 1
