@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from roundlog import schema as S
 from roundlog.plans import jobs, refresh
-from roundlog.sources import tables
+from roundlog.sources import storage, tables
 from roundlog.streaming import rounds, sessions
 from tests.builders import PAYOFF_ROWS, T0, round_rows, write_folder
 from tests.conftest import data_dir
@@ -92,6 +92,30 @@ def test_stream_restart_keeps_the_batch_result(spark, tmp_path):
     assert board == sorted(map(tuple, jobs.leaderboard(spark, folder).collect()))
 
 
+def test_a_stream_that_catches_up_writes_bronze_once(spark, tmp_path, monkeypatch):
+    log = round_rows("r1", "a", "b", [("C", "D")] * 6)
+    folder = write_folder(spark, str(tmp_path / "data"), log, ["a", "b"])
+    source, lake = str(tmp_path / "arrivals"), str(tmp_path / "stream")
+    for part in (log[:2], log[2:4], log[4:]):
+        spark.createDataFrame(part, S.GAME_ROUNDS).coalesce(1).write.mode("append").parquet(source)
+    written, write_runs = [], storage.write_runs
+    monkeypatch.setattr(storage, "write_runs", lambda df, path, **kw: (written.append(path), write_runs(df, path, **kw)))
+    rounds.ingest_stream(spark, source, folder, lake, files_per_batch=1)
+    rounds.ingest_stream(spark, source, folder, lake, files_per_batch=1)
+    assert written == [rounds.StreamLake(lake).bronze]
+    assert sorted(map(tuple, rounds.stream_bronze(spark, lake).collect())) == sorted(map(tuple, jobs.bronze_ingest(spark, folder).collect()))
+    assert [r["n_rounds"] for r in rounds.live_match_scores(spark, lake).collect()] == [6]
+
+
+def test_a_continuous_stream_keeps_bronze_after_each_batch(spark, tmp_path):
+    log = round_rows("r1", "a", "b", [("C", "D")] * 4)
+    folder, lake = write_folder(spark, str(tmp_path / "data"), log, ["a", "b"]), rounds.StreamLake(str(tmp_path / "stream"))
+    update = rounds.RoundStreamWriter(tables.Tables(spark, folder), lake)
+    for batch_id, n in ((0, 1), (1, 4), (1, 4)):
+        update(spark.createDataFrame(log[:n], S.GAME_ROUNDS), batch_id)
+        assert rounds.stream_bronze(spark, lake.root).count() == n
+
+
 def test_stream_of_only_invalid_rows_has_empty_live_tables(spark, tmp_path):
     # made-up invalid rows for the test: a lower-case move and an unknown player
     bad = [("r5", "a", "b", 1, "c", "C", T0, "bronze/tournament_r5.parquet"),

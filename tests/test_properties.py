@@ -5,6 +5,8 @@ import datetime as dt
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from roundlog import schema as S
+from roundlog.operators import cleaning
 from roundlog.plans import jobs
 from tests.builders import write_folder
 
@@ -72,3 +74,14 @@ def test_laws_of_the_reports(spark, tmp_path_factory, matches):
     for r in rates:
         # two rounded rates: within one cent of 100, up to float representation
         assert abs(r["coop_pct"] + r["defect_pct"] - 100.0) <= 0.01 + 1e-9, r
+
+
+def test_rounds_kept_without_sorting_are_the_same(spark):
+    # made-up versions of two rounds: resumed or not, early, late, before 1970 and without a time
+    times = [None, dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2026, 3, 29, 2, 30, 0, 1), dt.datetime(2026, 3, 29, 3, 0)]
+    versions = [(m1, m2, at, src) for m1 in "CD" for m2 in "CD" for at in times for src in ("x.parquet", "x_resume.parquet")]
+    pairs = [(f"r{i}_{j}", "a", "b", 1, *v) for i, x in enumerate(versions) for j, y in enumerate(versions) for v in (x, y)]
+    log = spark.createDataFrame(pairs, S.GAME_ROUNDS)
+    want, got = cleaning.resolve(log, keep_source=False), cleaning.resolve_unsorted(log)
+    assert got.columns == want.columns and got.count() == len(versions) ** 2
+    assert got.exceptAll(want).count() == 0
